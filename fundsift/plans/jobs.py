@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from fundsift.functions.dates import parse_deal_date
 from fundsift.functions.money import parse_money
 from fundsift.functions.text import normalise_text, title_case
-from fundsift.operators import cleaning, insights, quality, quantiles
-from fundsift.plans import etl, store
+from fundsift.functions.hashing import uniform
+from fundsift.operators import (
+    cleaning, directory, imputation, insights, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
+)
+from fundsift.plans import etl, merge, store
 from fundsift.session import scratch_root, work_dir
-from fundsift.sources import tables
+from fundsift.sources import csv_io, headers, tables
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +124,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies among landed lines: exact repeats and lines equal once normalised."""
-    raw = tables.deal_rows(spark, data_dir)
-    exact = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    normalised = cleaning.normalise_deals(exact, keep=("_copies",))
-    per_deal = normalised.groupBy(*cleaning.CLEAN_COLUMNS).agg(F.sum("_copies").alias("_lines"), F.count(F.lit(1)).alias("_exact"))
-    return per_deal.agg(
-        F.coalesce(F.sum("_lines") - F.sum("_exact"), F.lit(0)).cast("bigint").alias("_extra_exact"),
-        F.coalesce(F.sum(F.col("_lines") - 1), F.lit(0)).cast("bigint").alias("normalised_duplicates"),
-    ).select(F.col("_extra_exact").alias("exact_repeats"), "normalised_duplicates")
+    return profiling.exact_and_normalised_repeats(tables.deal_rows(spark, data_dir))
 
 
 # -- insights ------------------------------------------------------------------------
@@ -244,3 +240,199 @@ def partitioned_deal_store(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _warehouse_for(spark, data_dir, "partitioned-store")
     store.write_partitioned_by_year(_clean(spark, data_dir), warehouse.deals_by_year)
     return store.read_partitioned_by_year(spark, warehouse.deals_by_year)
+
+
+# -- landed files in arrival order ------------------------------------------------------
+
+def _rows_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.deal_rows(spark, data_dir), tables.landing_batches(spark, data_dir)
+
+
+def rejected_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line the cleaning drops, with its reason and raw values, written to a
+    quarantine table and read back."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    rejected = lineage.rejected_lines(lineage.line_outcomes(rows, batches))
+    path = f"{_warehouse_for(spark, data_dir, 'quarantine').root}/rejected_lines"
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def batch_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines received and removed by each cleaning step, and kept."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    return lineage.batch_funnel(lineage.line_outcomes(rows, batches), batches)
+
+
+def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that re-deliver deals received in earlier files."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    return lineage.replayed_batches(rows, batches)
+
+
+def late_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: deals reported over a year late, or dated after the file arrived."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    return lineage.late_deals(rows, batches)
+
+
+def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file's header checked for the columns the deal job requires."""
+    return headers.header_check(tables.landing_batches(spark, data_dir))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines received and the declared column names."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    return headers.ingest_summary(rows, batches)
+
+
+def incremental_deal_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed files into a fresh stored table one arrival year at a time."""
+    rows, batches = _rows_and_batches(spark, data_dir)
+    return merge.merge_all(spark, work_dir(spark, "incremental-merge"), rows, batches)
+
+
+# -- profiles ---------------------------------------------------------------------------
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.raw_column_profile(tables.deal_rows(spark, data_dir))
+
+
+def amount_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.amount_format_profile(tables.deal_rows(spark, data_dir))
+
+
+def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.unparseable_values(tables.deal_rows(spark, data_dir))
+
+
+def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.company_name_variants(tables.deal_rows(spark, data_dir))
+
+
+def investor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.investor_name_variants(_clean(spark, data_dir))
+
+
+def near_duplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.near_duplicate_deals(_clean(spark, data_dir))
+
+
+# -- reference lists -----------------------------------------------------------------------
+
+def unlisted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.unlisted_companies(_clean(spark, data_dir), tables.company_directory(spark, data_dir))
+
+
+def sector_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.sector_mismatches(_clean(spark, data_dir), tables.company_directory(spark, data_dir))
+
+
+def amount_outside_round_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.amount_outside_round_range(_clean(spark, data_dir), tables.round_ranges(spark, data_dir))
+
+
+# -- approximate statistics ------------------------------------------------------------------
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_quantiles(_clean(spark, data_dir), "funding_amount", ("round",),
+                                     (0.25, 0.5, 0.75, 0.9), ("p25", "p50", "p75", "p90"))
+
+
+def approx_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_median(_clean(spark, data_dir), "funding_amount")
+
+
+def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    deals = _clean(spark, data_dir).filter(F.col("company_name").isNotNull() & F.col("year").isNotNull())
+    return sketches.approx_distinct(deals, "company_name", ("sector", "year"))
+
+
+def approx_top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_hitters(_clean(spark, data_dir), "investor", 0.005)
+
+
+# -- ids, order, graphs, imputation ---------------------------------------------------------------
+
+def surrogate_deal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean deal with a dense id 1..n, ordered by the deal's values (repeatable)."""
+    deals = _clean(spark, data_dir)
+    return numbering.number_rows(deals, [F.col(c) for c in cleaning.CLEAN_COLUMNS], "id")
+
+
+def investor_syndicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.investor_syndicates(_clean(spark, data_dir))
+
+
+def company_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return networks.company_rename_chains(_clean(spark, data_dir))
+
+
+def sector_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imputation.impute_sectors(_clean(spark, data_dir), tables.company_directory(spark, data_dir))
+
+
+# -- generated and damaged data -------------------------------------------------------------------
+
+def generate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.generate_deals(tables.company_directory(spark, data_dir), tables.investors(spark, data_dir),
+                                tables.round_ranges(spark, data_dir))
+
+
+def render_messy_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.render_messy_amounts(_clean(spark, data_dir))
+
+
+def inject_blank_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_blank_amounts(tables.deal_rows(spark, data_dir))
+
+
+def inject_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_duplicate_rows(tables.deal_rows(spark, data_dir))
+
+
+def inject_negative_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_negative_amounts(tables.deal_rows(spark, data_dir))
+
+
+def inject_zero_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_zero_amounts(tables.deal_rows(spark, data_dir))
+
+
+def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.shuffle_rows(tables.deal_rows(spark, data_dir))
+
+
+def sample_deal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dirty sample deal file: generated deals with messy amounts, blanks, copies,
+    negatives and zeros, shuffled, written as headed CSV and read back as text."""
+    deals = synth.generate_deals(tables.company_directory(spark, data_dir), tables.investors(spark, data_dir),
+                                 tables.round_ranges(spark, data_dir))
+    keys = ("company_name", "deal_no")
+    numbered = deals.withColumn("deal_no", F.xxhash64(*deals.columns))
+    styled = numbered.withColumn("_style", F.element_at(
+        F.array(*[F.lit(s) for s in synth.AMOUNT_STYLES]),
+        (F.floor(uniform(42, "style", *keys) * 4) + 1).cast("int"),
+    ))
+    lines = styled.select(
+        "company_name", "sector", "city",
+        synth.render_amount(F.col("funding_amount"), F.col("_style")).alias("funding_amount"),
+        "round", "investor", F.date_format("date", "yyyy-MM-dd").alias("date"), "country", "deal_no",
+    )
+    lines = synth.inject_blank_amounts(lines, keys=keys)
+    lines = synth.inject_duplicate_rows(lines, keys=keys)
+    lines = synth.inject_negative_amounts(lines, keys=keys)
+    lines = synth.inject_zero_amounts(lines, keys=keys)
+    shuffled = synth.shuffle_rows(lines.drop("deal_no"))
+    path = work_dir(spark, "sample-deals")
+    ordered = shuffled.repartitionByRange("position").sortWithinPartitions("position")
+    csv_io.write_csv(ordered, path)
+    return csv_io.read_csv_text(spark, path)
+
+
+def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the clean deals as headed CSV and read them back with their types."""
+    path = f"{_warehouse_for(spark, data_dir, 'csv-export').root}/deals_csv"
+    csv_io.export_deals_csv(_clean(spark, data_dir), path)
+    return csv_io.read_deals_csv(spark, path)
