@@ -38,6 +38,8 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-bound normalisation in one or two tasks.  Large inputs have many splits already
     and pass through untouched, so no shuffle is added where it does not pay.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
