@@ -101,7 +101,9 @@ def exact_median(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Dat
     Returns the group columns, ``deals`` (rows with a value) and ``median_amount``.
     Groups compare nulls as equal, like ``groupBy``.
     """
-    vals = df.select(*groups, F.col(value).cast(MONEY).alias("_m"))
+    # The selection scans the values once per round; keep just the group and value
+    # columns, materialised once, rather than recomputing the input each time.
+    vals = df.select(*groups, F.col(value).cast(MONEY).alias("_m")).checkpoint()
     keys = [_state_key(g) for g in groups]
     counts = vals.groupBy(*groups).agg(F.count("_m").alias("deals"))
     counts = counts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "deals").checkpoint()

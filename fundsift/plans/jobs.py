@@ -27,6 +27,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_deals(tables.deal_rows(spark, data_dir))
 
 
+def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals table materialised once, for jobs that read it in several passes."""
+    return _clean(spark, data_dir).checkpoint()
+
+
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_duplicate_rows(cleaning.normalise_deals(tables.deal_rows(spark, data_dir)))
 
@@ -104,7 +109,7 @@ def amount_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum, mean and exact median amount of the deals table."""
-    return quality.amount_stats(_clean(spark, data_dir))
+    return quality.amount_stats(_clean_once(spark, data_dir))
 
 
 def records_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +124,7 @@ def records_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit record of the deals table (also saved as JSON by the ETL run)."""
-    return quality.quality_report(_clean(spark, data_dir))
+    return quality.quality_report(_clean_once(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +168,7 @@ def sector_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_amount_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median deal amount per sector (null sector is a group)."""
-    return quantiles.exact_median(_clean(spark, data_dir), "funding_amount", ("sector",))
+    return quantiles.exact_median(_clean_once(spark, data_dir), "funding_amount", ("sector",))
 
 
 def deal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +355,7 @@ def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.heavy_hitters(_clean(spark, data_dir), "investor", 0.005)
+    return sketches.heavy_hitters(_clean_once(spark, data_dir), "investor", 0.005)
 
 
 # -- ids, order, graphs, imputation ---------------------------------------------------------------
@@ -362,7 +367,7 @@ def surrogate_deal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investor_syndicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return networks.investor_syndicates(_clean(spark, data_dir))
+    return networks.investor_syndicates(_clean_once(spark, data_dir))
 
 
 def company_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +375,7 @@ def company_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imputation.impute_sectors(_clean(spark, data_dir), tables.company_directory(spark, data_dir))
+    return imputation.impute_sectors(_clean_once(spark, data_dir), tables.company_directory(spark, data_dir))
 
 
 # -- generated and damaged data -------------------------------------------------------------------
