@@ -32,14 +32,14 @@ def _title(v: str) -> str:
 # Landed lines normalised (batch_id, line_no kept), then de-duplicated, then filtered.
 DEAL_CTES_SQL = f"""
 texts AS (
-  SELECT batch_id, line_no,
+  SELECT batch_id, line_no, funding_amount AS raw_amount,
     {_text('company_name')} AS t_company, {_text('sector')} AS t_sector, {_text('city')} AS t_city,
     {_text('funding_amount')} AS t_amount, {_text('round')} AS t_round, {_text('investor')} AS t_investor,
     {_text('date')} AS t_date, {_text('country')} AS t_country
   FROM deal_rows
 ),
 parsed AS (
-  SELECT batch_id, line_no,
+  SELECT batch_id, line_no, raw_amount, t_amount,
     {_title('t_company')} AS company_name, {_title('t_sector')} AS sector, {_title('t_city')} AS city,
     CASE WHEN regexp_full_match(translate(t_amount, '$₹,' || {_WS}, ''), '{_NUMBER}')
          THEN TRY_CAST(translate(t_amount, '$₹,' || {_WS}, '') AS DOUBLE) END AS amount_read,
@@ -50,7 +50,7 @@ parsed AS (
   FROM texts
 ),
 norm AS (
-  SELECT batch_id, line_no, company_name, sector, city,
+  SELECT batch_id, line_no, raw_amount, t_amount, company_name, sector, city,
     CASE WHEN abs(amount_read) < 1e22 THEN amount_read + 0.0 END AS funding_amount,
     round, investor, date, country, CAST(year(date) AS INTEGER) AS year
   FROM parsed
@@ -190,6 +190,49 @@ SELECT (SELECT count(*) FROM deal_rows) - (SELECT count(*) FROM (SELECT DISTINCT
 """)
 
 
+NEAR_DUPLICATE_DEALS_SQL = _with("""
+SELECT company_name, round, date, investor, CAST(count(*) AS BIGINT) AS rows,
+       min(funding_amount) AS min_amount, max(funding_amount) AS max_amount
+FROM clean WHERE company_name IS NOT NULL AND date IS NOT NULL
+GROUP BY company_name, round, date, investor HAVING count(*) >= 2
+""")
+
+UNLISTED_COMPANIES_SQL = _with(f"""
+SELECT company_name, CAST(count(*) AS BIGINT) AS deals, {_cents('sum(micros)')} AS total_funding
+FROM clean
+WHERE company_name IS NOT NULL
+  AND company_name NOT IN (
+    SELECT {_title(_text('company_name'))} FROM company_directory WHERE {_text('company_name')} IS NOT NULL)
+GROUP BY company_name
+""")
+
+AMOUNT_OUTSIDE_ROUND_RANGE_SQL = _with("""
+SELECT r.round, CAST(count(c.round) AS BIGINT) AS deals,
+       CAST(count_if(c.funding_amount < r.min_amount) AS BIGINT) AS below,
+       CAST(count_if(c.funding_amount > r.max_amount) AS BIGINT) AS above,
+       CAST(count_if(c.funding_amount BETWEEN r.min_amount AND r.max_amount) AS BIGINT) AS inside
+FROM round_ranges r LEFT JOIN clean c ON c.round = r.round
+GROUP BY r.round
+""")
+
+LATE_DEALS_SQL = _with("""
+SELECT b.batch_id,
+       CAST(count(n.date) AS BIGINT) AS dated_lines,
+       CAST(count_if(date_diff('day', n.date, CAST(b.arrived_at AS DATE)) > 365) AS BIGINT) AS late_lines,
+       CAST(count_if(date_diff('day', n.date, CAST(b.arrived_at AS DATE)) < 0) AS BIGINT) AS future_lines,
+       CAST(max(date_diff('day', n.date, CAST(b.arrived_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM landing_batches b LEFT JOIN (SELECT batch_id, date FROM norm WHERE date IS NOT NULL) n ON n.batch_id = b.batch_id
+GROUP BY b.batch_id
+""")
+
+AMOUNT_FORMAT_PROFILE_SQL = _with("""
+SELECT CASE WHEN contains(raw_amount, '₹') THEN '₹' WHEN contains(raw_amount, '$') THEN '$' ELSE 'none' END AS symbol,
+       CASE WHEN t_amount IS NULL THEN 'missing' WHEN funding_amount IS NULL THEN 'unreadable'
+            WHEN funding_amount > 0 THEN 'positive' WHEN funding_amount = 0 THEN 'zero' ELSE 'negative' END AS outcome,
+       CAST(count(*) AS BIGINT) AS lines
+FROM norm GROUP BY ALL
+""")
+
 # Query name -> oracle SQL.
 ORACLE_SQL = {
     "clean_deals": CLEAN_DEALS_SQL,
@@ -213,4 +256,9 @@ ORACLE_SQL = {
     "deal_lookup": DEAL_LOOKUP_SQL,
     "cleaning_funnel": CLEANING_FUNNEL_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
+    "near_duplicate_deals": NEAR_DUPLICATE_DEALS_SQL,
+    "unlisted_companies": UNLISTED_COMPANIES_SQL,
+    "amount_outside_round_range": AMOUNT_OUTSIDE_ROUND_RANGE_SQL,
+    "late_deals": LATE_DEALS_SQL,
+    "amount_format_profile": AMOUNT_FORMAT_PROFILE_SQL,
 }
