@@ -276,3 +276,10 @@ def test_header_check(spark):
     assert got[1].schema_ok and got[1].missing_columns == [] and got[1].extra_columns == []
     assert not got[2].schema_ok and len(got[2].missing_columns) == 5
     assert got[3].missing_columns == ["sector"] and got[3].extra_columns == ["notes"] and got[3].column_count == 8
+
+
+def test_cleaning_plan_stays_in_the_jvm(spark, small_dir):
+    plan = jobs.clean_deals(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CollectMetrics" in plan
+    assert "regexp" not in plan.split("CollectMetrics")[0].lower()
