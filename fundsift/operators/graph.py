@@ -1,11 +1,14 @@
-"""Connected components of a graph given as an edge list, by iterated label propagation.
-
-Every vertex starts labelled with itself; each round a vertex takes the smallest label
-among itself and its neighbours, then jumps to its label's label (pointer jumping), which
-shortens long chains.  Rounds stop when no label changes.  Each round is two joins and a
-partial-aggregate ``min``; labels are checkpointed every round to cut the lineage.  A
-vertex with a huge number of neighbours only adds rows to a partial aggregate, and
-adaptive execution splits skewed join partitions.
+"""Connected components of a graph given as an edge list, by alternating stars.
+
+Each round first links every vertex's larger neighbours to the smallest vertex around it,
+then does the same with its smaller neighbours.  This keeps components connected and turns
+each into a star around its smallest vertex.  The number of rounds stays within about the
+square of the logarithm of the component size, and is a handful in practice, long chains
+included.
+
+A round is two grouped minimums, which Spark aggregates before it shuffles, each joined
+back to the edges; a vertex with a huge number of neighbours never has to fit in a task.
+Edges are checkpointed every round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -13,24 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+from fundsift.session import scratch_root
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """Distinct (v, u) edges with v > u."""
+    return edges.filter(F.col("v") > F.col("u")).distinct()
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One round over (v, u) links with v > u."""
+    upward = links.select(F.col("u").alias("v"), F.col("v").alias("u"))
+    least = links.unionByName(upward).groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
+    links = _downward(upward.join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u")))
+    least = links.groupBy("v").agg(F.min("u").alias("m"))
+    others = links.join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u"))
+    return _downward(others.unionByName(least.select("v", F.col("m").alias("u"))))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex of ``edges``; component is the smallest
-    vertex of its connected group.  Vertices may be of any orderable type."""
-    both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).unionByName(
-        edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))
-    ).filter(F.col("v").isNotNull() & F.col("u").isNotNull()).distinct().checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = both.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("label").alias("nl"))
-        spread = labels.join(from_neighbours, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
-        ).checkpoint()
-        changed = hop.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
+    vertex of its connected group.  Vertices may be of any orderable type; edges with a
+    null end are left out."""
+    scratch_root(edges.sparkSession)
+    given = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).filter(F.col("v").isNotNull() & F.col("u").isNotNull())
+    lone = given.filter(F.col("v") == F.col("u")).select(F.col("v").alias("vertex"), F.col("v").alias("component"))
+    links = _downward(given.select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u"))).checkpoint()
+    finished = links.isEmpty()
+    while not finished:
+        links = _round(links).checkpoint()
+        # Done when every vertex is either a centre or the end of a single link.
+        centres = links.select(F.col("u").alias("v")).distinct()
+        finished = links.select("v").unionByName(centres).groupBy("v").count().filter("count > 1").isEmpty()
+    ends = links.select(F.col("v").alias("vertex"), F.col("u").alias("component"))
+    stars = ends.unionByName(ends.select(F.col("component").alias("vertex"), "component"))
+    return stars.unionByName(lone).groupBy("vertex").agg(F.min("component").alias("component"))
