@@ -31,19 +31,6 @@ CLEAN_SCHEMA = (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that has fewer partitions than the cluster has cores.
-
-    A small landed table can arrive as one or two files, which would run the whole
-    CPU-bound normalisation in one or two tasks.  Large inputs have many splits already
-    and pass through untouched, so no shuffle is added where it does not pay.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def normalise_deals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, normalised deal rows (no rows removed), with ``keep`` columns passed through.
 
@@ -54,9 +41,8 @@ def normalise_deals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Catalyst keeps such projections apart rather than repeating the work.
     """
     keep = tuple(keep)
-    src = spread(raw)
     text = DEAL_TEXT_COLUMNS
-    step = src.select(*keep, *text, *[strip_whitespace(c).alias(f"_s_{c}") for c in text])
+    step = raw.select(*keep, *text, *[strip_whitespace(c).alias(f"_s_{c}") for c in text])
     step = step.select(
         *keep,
         *[F.when(~is_null_token(c) & (F.col(f"_s_{c}") != F.lit("")), F.col(f"_s_{c}")).alias(f"_v_{c}") for c in text],

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.money import money_sum
 from fundsift.functions.text import normalise_text, title_case
-from fundsift.operators.joins import broadcast_if_small
 
 
 def directory_names(directory: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def sector_mismatches(deals: DataFrame, directory: DataFrame) -> DataFrame:
 
 def amount_outside_round_range(deals: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per known round: clean deals, and how many lie below, above or inside its usual range."""
-    bounds = broadcast_if_small(ranges.select("round", "min_amount", "max_amount"))
+    bounds = ranges.select("round", "min_amount", "max_amount")
     a = F.col("funding_amount")
     judged = deals.select("round", "funding_amount").join(bounds, "round", "inner")
     per_round = judged.groupBy("round").agg(

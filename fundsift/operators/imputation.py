@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.text import normalise_text, title_case
 from fundsift.operators.cleaning import CLEAN_COLUMNS
-from fundsift.operators.joins import broadcast_if_small
 
 
 def _mode(labelled: DataFrame, key: str, out: str) -> DataFrame:
@@ -43,9 +42,9 @@ def fit_sector_lookups(labelled: DataFrame, directory: DataFrame) -> dict[str, D
 
 def predict_sector(unlabelled: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """``unlabelled`` rows with ``predicted_sector`` added from the learned lookups."""
-    out = unlabelled.join(broadcast_if_small(lookups["company"]), "company_name", "left")
-    out = out.join(broadcast_if_small(lookups["directory"]), "company_name", "left")
-    out = out.join(broadcast_if_small(lookups["city"]), "city", "left")
+    out = unlabelled.join(lookups["company"], "company_name", "left")
+    out = out.join(lookups["directory"], "company_name", "left")
+    out = out.join(lookups["city"], "city", "left")
     out = out.withColumn("_one", F.lit(1)).join(F.broadcast(lookups["overall"].withColumn("_one", F.lit(1))), "_one", "left")
     predicted = F.coalesce("p_company", "p_directory", "p_city", "p_overall")
     return out.select(*CLEAN_COLUMNS, predicted.alias("predicted_sector"))

@@ -8,6 +8,8 @@ top-k are broken by the group keys ascending with nulls last, so results are sta
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +135,13 @@ INSIGHT_QUERIES = {
 }
 
 
-def run_insights(deals: DataFrame) -> dict[str, DataFrame]:
-    """Every named insight query over ``deals``, left lazy, by name."""
-    return {name: query(deals) for name, query in INSIGHT_QUERIES.items()}
+# A function of the deals table, or SQL over it under the name ``companies``.
+Query = Callable[[DataFrame], DataFrame] | str
+
+
+def run_insights(deals: DataFrame, queries: dict[str, Query] = INSIGHT_QUERIES) -> dict[str, DataFrame]:
+    """Every named query over ``deals``, left lazy, by name."""
+    deals.createOrReplaceTempView("companies")
+    return {
+        name: deals.sparkSession.sql(query) if isinstance(query, str) else query(deals) for name, query in queries.items()
+    }

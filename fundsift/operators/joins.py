@@ -3,20 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest row count a side may have to be broadcast by broadcast_if_small.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is checked first, so a side that grows with the data falls back to a
-    shuffled join instead of overwhelming executors.  Use it for dimension-like inputs
-    (landing files, reference lists, per-group state), never for fact tables.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.operators.cleaning import CLEAN_COLUMNS, normalise_deals
-from fundsift.operators.joins import broadcast_if_small
 from fundsift.sources.tables import DEAL_TEXT_COLUMNS
 
 # Latest representable arrival, used to order lines of unknown files last.
@@ -37,7 +36,7 @@ def distinct_lines(rows: DataFrame, batches: DataFrame) -> DataFrame:
     lines = rows.groupBy("batch_id", "line_no").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in DEAL_TEXT_COLUMNS]
     )
-    arrivals = broadcast_if_small(file_arrivals(batches))
+    arrivals = file_arrivals(batches)
     return lines.join(arrivals, "batch_id", "left")
 
 
@@ -116,7 +115,7 @@ def replayed_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     Each deal's first file is found with two partial aggregates: lines per (deal, file),
     then the minimum (file order, lines) per deal; no per-line join is needed.
     """
-    arrivals = broadcast_if_small(file_arrivals(batches))
+    arrivals = file_arrivals(batches)
     normalised = normalise_deals(rows.join(arrivals, "batch_id", "left"), keep=("batch_id", "arrived_at"))
     file_order = F.struct(F.coalesce(F.col("arrived_at"), F.lit(_NEVER).cast("timestamp")).alias("a"), F.col("batch_id").alias("b"))
     per_file = normalised.groupBy(*CLEAN_COLUMNS, file_order.alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
@@ -141,7 +140,7 @@ def late_deals(rows: DataFrame, batches: DataFrame, late_after_days: int = 365)
 
     dated = rows.select("batch_id", parse_deal_date("date").alias("deal_date")).filter(F.col("deal_date").isNotNull())
     per_date = dated.groupBy("batch_id", "deal_date").agg(F.count(F.lit(1)).alias("_n"))
-    arrivals = broadcast_if_small(file_arrivals(batches))
+    arrivals = file_arrivals(batches)
     lagged = per_date.join(arrivals, "batch_id").withColumn("lag", F.datediff(F.to_date("arrived_at"), F.col("deal_date")))
     per_batch = lagged.groupBy("batch_id").agg(
         F.sum("_n").alias("dated_lines"),

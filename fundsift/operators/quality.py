@@ -123,6 +123,7 @@ def quality_report(df: DataFrame) -> DataFrame:
     )
 
 
-def save_report_json(report: DataFrame, path: str) -> None:
-    """Write the one-row report as a single JSON document, keeping null fields."""
-    report.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def save_report_json(report: DataFrame, path: str) -> DataFrame:
+    """Write the one-row report as a single JSON document, keeping null fields, and return what was saved."""
+    report.coalesce(1).write.option("ignoreNullFields", "false").json(path)
+    return report.sparkSession.read.schema(report.schema).json(path)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsift.functions.money import MONEY
-from fundsift.operators.joins import broadcast_if_small, null_safe_on
+from fundsift.operators.joins import null_safe_on
+from fundsift.session import checkpointed
 
 # Buckets per refinement round.
 BUCKETS = 4096
@@ -38,7 +39,7 @@ def _attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     if keys:
         renamed = right.select(*[F.col(k).alias(k + "_r") for k in keys], *[c for c in right.columns if c not in keys])
         cond = null_safe_on(left, renamed, [(k, k + "_r") for k in keys])
-        return left.join(broadcast_if_small(renamed), cond, how).drop(*[k + "_r" for k in keys])
+        return left.join(renamed, cond, how).drop(*[k + "_r" for k in keys])
     return left.withColumn("_one", F.lit(1)).join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one", how).drop("_one")
 
 
@@ -53,7 +54,7 @@ def select_ranks(values: DataFrame, value: str, groups: tuple[str, ...], targets
     vals = vals.filter(F.col("_v").isNotNull())
     bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_cnt"))
     state = _attach(targets, bounds, keys).select(*keys, "_t", "_k", "_lo", "_hi", "_cnt")
-    state = state.withColumn("_below", F.lit(0).cast("bigint")).checkpoint()
+    state = checkpointed(state.withColumn("_below", F.lit(0).cast("bigint")))
     solved = []
     for _ in range(MAX_ROUNDS):
         done = state.filter(F.col("_lo") == F.col("_hi")).select(*keys, "_t", "_k", F.col("_lo").alias("_value"))
@@ -69,7 +70,7 @@ def select_ranks(values: DataFrame, value: str, groups: tuple[str, ...], targets
             ordered = part.orderBy("_v")
             ranked = counted.withColumn("_upto", F.col("_below") + F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
             hit = ranked.filter((F.col("_upto") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
-            solved.append(hit.select(*keys, "_t", "_k", F.col("_v").alias("_value")).checkpoint())
+            solved.append(checkpointed(hit.select(*keys, "_t", "_k", F.col("_v").alias("_value"))))
             break
         span = (F.col("_hi") - F.col("_lo")).cast("double")
         pos = F.floor((F.col("_v") - F.col("_lo")).cast("double") / span * F.lit(BUCKETS))
@@ -81,10 +82,10 @@ def select_ranks(values: DataFrame, value: str, groups: tuple[str, ...], targets
             "_upto", F.col("_below") + F.sum("_c").over(part.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0))
         )
         hit = ranked.filter((F.col("_upto") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_upto")))
-        state = hit.select(
+        state = checkpointed(hit.select(
             *keys, "_t", "_k", F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"),
             F.col("_c").alias("_cnt"), (F.col("_upto") - F.col("_c")).alias("_below"),
-        ).checkpoint()
+        ))
     else:
         raise RuntimeError("exact rank selection did not converge")
     out = solved[0]
@@ -103,10 +104,10 @@ def exact_median(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Dat
     """
     # The selection scans the values once per round; keep just the group and value
     # columns, materialised once, rather than recomputing the input each time.
-    vals = df.select(*groups, F.col(value).cast(MONEY).alias("_m")).checkpoint()
+    vals = checkpointed(df.select(*groups, F.col(value).cast(MONEY).alias("_m")))
     keys = [_state_key(g) for g in groups]
     counts = vals.groupBy(*groups).agg(F.count("_m").alias("deals"))
-    counts = counts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "deals").checkpoint()
+    counts = checkpointed(counts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "deals"))
     targets = counts.filter(F.col("deals") > 0).select(
         *keys,
         F.explode(F.array(

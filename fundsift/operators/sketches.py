@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundsift.operators.joins import broadcast_if_small
 
 
 def approx_quantiles(deals: DataFrame, value: str, groups: tuple[str, ...], probabilities: tuple[float, ...],
@@ -56,7 +55,7 @@ def heavy_hitters(deals: DataFrame, value: str, min_share: float = 0.005) -> Dat
     present = deals.select(value).filter(F.col(value).isNotNull())
     support = min_share * 0.8
     candidates = present.stat.freqItems([value], support).select(F.explode(f"{value}_freqItems").alias(value))
-    counted = present.join(broadcast_if_small(candidates, int(2 / support) + 1), value, "left_semi")
+    counted = present.join(candidates, value, "left_semi")
     per_value = counted.groupBy(value).agg(F.count(F.lit(1)).cast("bigint").alias("deals"))
     total = present.agg(F.count(F.lit(1)).alias("_n"))
     return per_value.join(F.broadcast(total), F.col("deals") >= F.col("_n") * F.lit(min_share), "inner").select(value, "deals")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundsift.functions.hashing import uniform
-from fundsift.operators.joins import broadcast_if_small
 from fundsift.operators.numbering import number_rows
+from fundsift.session import checkpointed
 
 
 def _indexed(values: DataFrame, column: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def generate_deals(directory: DataFrame, investor_list: DataFrame, ranges: DataF
     rounds = ranges.select("round", "min_amount", "max_amount")
     rounds = rounds.select("*", (F.row_number().over(Window.orderBy("round")) - 1).alias("round_idx"))
     backers = _indexed(investor_list, "investor_name", "investor")
-    cities, rounds, backers = cities.checkpoint(), rounds.checkpoint(), backers.checkpoint()
+    cities, rounds, backers = checkpointed(cities), checkpointed(rounds), checkpointed(backers)
     n_cities, n_rounds, n_investors = (F.lit(max(t.count(), 1)) for t in (cities, rounds, backers))
     companies = directory.filter(F.col("sector").isNotNull()).select("company_id", "company_name", "sector")
     n_deals = (F.floor(uniform(seed, "deal_count", "company_id") * 3) + 1).cast("int")
@@ -55,9 +55,9 @@ def generate_deals(directory: DataFrame, investor_list: DataFrame, ranges: DataF
         F.date_add(start, _pick(uniform(seed, "date", "company_id", "deal_no"), span)).alias("date"),
     )
     deals = (
-        deals.join(broadcast_if_small(cities), "city_idx")
-        .join(broadcast_if_small(rounds), "round_idx")
-        .join(broadcast_if_small(backers), "investor_idx")
+        deals.join(cities, "city_idx")
+        .join(rounds, "round_idx")
+        .join(backers, "investor_idx")
     )
     amount = F.round(F.col("min_amount") + F.col("u_amount") * (F.col("max_amount") - F.col("min_amount")), 2)
     return deals.select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundsift.operators import cleaning, insights, quality
 from fundsift.plans.store import Warehouse, append_run_record, overwrite_table
-from fundsift.operators.cleaning import CLEAN_SCHEMA, FUNNEL_COLUMNS
+from fundsift.operators.cleaning import FUNNEL_COLUMNS
 
 
 @dataclass
@@ -31,8 +31,8 @@ class EtlResult:
     insights: dict[str, DataFrame]
 
 
-def store_clean_deals(raw: DataFrame, path: str) -> dict[str, int]:
-    """Clean ``raw`` landed lines and replace the table at ``path``; return the funnel.
+def store_clean_deals(raw: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Clean ``raw`` landed lines and replace the table at ``path``; return it and the funnel.
 
     The funnel (lines in, removed as duplicates, for a missing amount, for a
     non-positive amount, rows out) is observed on the de-duplicated rows during the
@@ -43,28 +43,41 @@ def store_clean_deals(raw: DataFrame, path: str) -> dict[str, int]:
     observation = Observation(f"cleaning_funnel_{uuid.uuid4().hex[:12]}")
     observed = grouped.observe(observation, *cleaning.funnel_metrics())
     kept = cleaning.keep_positive_amounts(observed).select(*cleaning.CLEAN_COLUMNS)
-    overwrite_table(kept, path)
+    stored = overwrite_table(kept, path)
     metrics = observation.get
-    return {name: int(metrics.get(name) or 0) for name in FUNNEL_COLUMNS}
+    return stored, {name: int(metrics.get(name) or 0) for name in FUNNEL_COLUMNS}
 
 
-def run_funding_etl(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> EtlResult:
+def store_insights(deals: DataFrame, path: str, queries: dict[str, insights.Query]) -> dict[str, DataFrame]:
+    """Run named queries on the stored deals, store each result, and return the stored results.
+
+    Each is written as one file, which keeps the order of its rows; a failing query raises.
+    """
+    return {
+        name: overwrite_table(result.coalesce(1), f"{path}/{name}")
+        for name, result in insights.run_insights(deals, queries).items()
+    }
+
+
+def run_funding_etl(
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, queries: dict[str, insights.Query] | None = None
+) -> EtlResult:
     """Run the deal job end to end on ``raw`` landed lines into ``warehouse``.
 
     Re-running on the same input replaces the deals table (one copy) and adds a run record.
+    ``queries`` replaces the six insight queries by the caller's own: functions of the deals, or
+    SQL texts over the table ``companies``.
     """
-    funnel = store_clean_deals(raw, warehouse.deals)
-    stored = spark.read.schema(CLEAN_SCHEMA).parquet(warehouse.deals)
+    stored, funnel = store_clean_deals(raw, warehouse.deals)
     history = append_run_record(spark, warehouse.run_history, funnel["rows_out"])
     report = quality.quality_report(stored)
-    quality.save_report_json(report, warehouse.quality_report)
-    saved_report = spark.read.schema(report.schema).json(warehouse.quality_report)
+    saved_report = quality.save_report_json(report, f"{warehouse.quality_report}/run-{uuid.uuid4().hex[:12]}")
     return EtlResult(
         deals=stored,
         funnel=funnel,
         report=saved_report,
         run_history=history,
-        insights=insights.run_insights(stored),
+        insights=store_insights(stored, warehouse.insights, queries or insights.INSIGHT_QUERIES),
     )
 
 

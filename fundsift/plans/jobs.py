@@ -8,6 +8,8 @@ root (``fundsift.session.scratch_root``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,17 +21,20 @@ from fundsift.operators import (
     cleaning, directory, imputation, insights, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
 )
 from fundsift.plans import etl, merge, store
-from fundsift.session import scratch_root, work_dir
+from fundsift.session import checkpointed, work_dir
 from fundsift.sources import csv_io, headers, tables
 
 
+NUMBERS = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_deals(tables.deal_rows(spark, data_dir))
 
 
 def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals table materialised once, for jobs that read it in several passes."""
-    return _clean(spark, data_dir).checkpoint()
+    return checkpointed(_clean(spark, data_dir))
 
 
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +128,9 @@ def records_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit record of the deals table (also saved as JSON by the ETL run)."""
-    return quality.quality_report(_clean_once(spark, data_dir))
+    """The audit record of the deals table, saved as one JSON document and read back."""
+    report = quality.quality_report(_clean_once(spark, data_dir))
+    return quality.save_report_json(report, work_dir(spark, "quality-report"))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +177,16 @@ def median_amount_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return quantiles.exact_median(_clean_once(spark, data_dir), "funding_amount", ("sector",))
 
 
+def deal_lookup_partitioned(
+    spark: SparkSession, data_dir: str, sector: str | None = "Fintech", year: int | None = 2021, round_name: str | None = "Seed"
+) -> DataFrame:
+    """``deal_lookup`` on the deals stored by year: with a year given, only that year's folder is read."""
+    path = _new_warehouse(spark, "lookup-store").deals_by_year
+    store.write_partitioned_by_year(_clean(spark, data_dir), path)
+    stored = store.read_partitioned_by_year(spark, path) if year is None else store.read_year(spark, path, year)
+    return insights.deal_lookup(stored, sector, year, round_name)
+
+
 def deal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals of sector Fintech, year 2021 and round Seed."""
     return insights.deal_lookup(_clean(spark, data_dir))
@@ -178,12 +194,9 @@ def deal_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the whole job and the stored table ---------------------------------------------
 
-def _warehouse_for(spark: SparkSession, data_dir: str, label: str) -> "store.Warehouse":
-    """A stable warehouse folder per input folder, so re-runs replace the same tables."""
-    import hashlib
-
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return store.Warehouse(f"{scratch_root(spark)}/{label}-{key}")
+def _new_warehouse(spark: SparkSession, label: str) -> store.Warehouse:
+    """A warehouse of its own for each run, so that no run touches what an earlier one returned."""
+    return store.Warehouse(work_dir(spark, label))
 
 
 def funding_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +205,7 @@ def funding_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     The run also appends a run record, saves the quality report as JSON and answers the
     six insight queries (see ``plans.etl.run_funding_etl``).
     """
-    result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _warehouse_for(spark, data_dir, "funding-etl"))
+    result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _new_warehouse(spark, "funding-etl"))
     return result.deals
 
 
@@ -200,7 +213,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines entering the cleaning and removed at each step, counted while the deals
     table is written."""
     path = work_dir(spark, "cleaning-funnel")
-    funnel = etl.store_clean_deals(tables.deal_rows(spark, data_dir), path)
+    _, funnel = etl.store_clean_deals(tables.deal_rows(spark, data_dir), path)
     return etl.funnel_frame(spark, funnel)
 
 
@@ -210,7 +223,7 @@ def stored_table_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per result row: ``query``, ``position`` (1-based, in the query's order) and
     ``result``, the row as JSON.
     """
-    result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _warehouse_for(spark, data_dir, "funding-etl"))
+    result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _new_warehouse(spark, "funding-etl"))
     parts = []
     for name, frame in result.insights.items():
         ordered = frame.select(F.to_json(F.struct(*frame.columns)).alias("result"))
@@ -222,6 +235,36 @@ def stored_table_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+# Questions a caller would put in SQL to the stored deals, under the name companies.
+OWN_QUERIES = {
+    "sector_investment": "SELECT sector, COUNT(*) AS deals, ROUND(SUM(CAST(funding_amount AS DECIMAL(38, 6))), 2) AS total_funding "
+    "FROM companies GROUP BY sector ORDER BY total_funding DESC, sector ASC NULLS LAST",
+    "top_funded_companies": "SELECT company_name, ROUND(SUM(CAST(funding_amount AS DECIMAL(38, 6))), 2) AS total_raised "
+    "FROM companies GROUP BY company_name ORDER BY total_raised DESC, company_name ASC NULLS LAST LIMIT 15",
+}
+
+
+def own_named_queries(spark: SparkSession, data_dir: str, queries: dict[str, insights.Query] | None = None) -> DataFrame:
+    """The caller's own named queries on the stored deals: one row for each cell of each result.
+
+    ``queries`` holds functions or SQL texts over the table ``companies``, by name.
+    """
+    own = queries or OWN_QUERIES | {"yearly_trend": insights.yearly_trend}
+    result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _new_warehouse(spark, "own-queries"), own)
+    parts = []
+    for name, frame in result.insights.items():
+        cells = [F.struct(
+            F.lit(column).alias("column_name"),
+            (F.lit(None) if kind.startswith(NUMBERS) else F.col(f"`{column}`")).cast("string").alias("text_value"),
+            (F.col(f"`{column}`") if kind.startswith(NUMBERS) else F.lit(None)).cast("double").alias("number_value"),
+        ) for column, kind in frame.dtypes]
+        # The stored result is one file, read in order.
+        position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
+        rows = frame.select(position.alias("position"), F.array(*cells).alias("_cells")).select("position", F.explode("_cells").alias("_cell"))
+        parts.append(rows.select(F.lit(name).alias("query"), "position", "_cell.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deals table twice into a fresh warehouse and return the run history."""
     warehouse = store.Warehouse(work_dir(spark, "run-history"))
@@ -234,7 +277,7 @@ def run_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the declared deals table if absent, then report NOT NULL violations of the
     clean deals against the declared schema."""
-    warehouse = _warehouse_for(spark, data_dir, "declared-store")
+    warehouse = _new_warehouse(spark, "declared-store")
     store.create_if_absent(spark, warehouse.deals)
     return store.not_null_report(store.conform(_clean(spark, data_dir)))
 
@@ -242,7 +285,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitioned_deal_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean deals partitioned by year, sorted by sector and round, and read
     the table back."""
-    warehouse = _warehouse_for(spark, data_dir, "partitioned-store")
+    warehouse = _new_warehouse(spark, "partitioned-store")
     store.write_partitioned_by_year(_clean(spark, data_dir), warehouse.deals_by_year)
     return store.read_partitioned_by_year(spark, warehouse.deals_by_year)
 
@@ -258,7 +301,7 @@ def rejected_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table and read back."""
     rows, batches = _rows_and_batches(spark, data_dir)
     rejected = lineage.rejected_lines(lineage.line_outcomes(rows, batches))
-    path = f"{_warehouse_for(spark, data_dir, 'quarantine').root}/rejected_lines"
+    path = f"{_new_warehouse(spark, 'quarantine').root}/rejected_lines"
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -438,6 +481,6 @@ def sample_deal_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the clean deals as headed CSV and read them back with their types."""
-    path = f"{_warehouse_for(spark, data_dir, 'csv-export').root}/deals_csv"
+    path = f"{_new_warehouse(spark, 'csv-export').root}/deals_csv"
     csv_io.export_deals_csv(_clean(spark, data_dir), path)
     return csv_io.read_deals_csv(spark, path)

@@ -1,68 +1,73 @@
 """Loading landed files into the deals table incrementally, one load at a time.
 
-A load takes the files not loaded before, cleans their lines, and inserts only deals
-the table does not hold yet (an anti-join on all nine columns, nulls equal).  New rows
-of load k go to their own folder ``load=k`` written with overwrite, so re-running a load
-replaces exactly its own rows; the list of loaded files and a run record with the rows
-inserted are written only after the rows.  A load whose write fails leaves no folder
-behind (Spark commits a write job as a whole), so the table stays as it was.
+A load takes the files not loaded before, cleans their lines, and inserts only deals the
+table does not hold yet (an anti-join on all nine columns, nulls equal).  Its rows and its
+list of files go to a new folder.  One record in the manifest, written last, makes the whole
+load part of the table: a load that fails before that leaves the table as it was, and its
+files can be offered again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_deals
-from fundsift.operators.joins import broadcast_if_small, null_safe_on
-from fundsift.plans.store import RUN_HISTORY_SCHEMA, read_or_empty
+from fundsift.operators.joins import null_safe_on
+from fundsift.plans.store import read_or_empty
 
-LOADED_SCHEMA = "batch_id bigint, load_id bigint"
+# One record for each load: when it ran, how many deals it inserted and where they are.
+MANIFEST_SCHEMA = "id bigint, run_at timestamp, rows_loaded bigint, folder string"
 
 
-def stored_deals(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/deals", CLEAN_SCHEMA + ", load bigint").select(*CLEAN_COLUMNS)
-
-
-def run_load(spark: SparkSession, root: str, load_id: int, rows: DataFrame, batch_ids: list[int]) -> int:
-    """Insert the new deals of files ``batch_ids`` as load ``load_id``; return rows inserted."""
-    loaded = read_or_empty(spark, f"{root}/loaded_batches", LOADED_SCHEMA)
-    earlier = loaded.filter(F.col("load_id") != load_id)
-    offered = spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")
-    fresh = offered.join(earlier, "batch_id", "left_anti")
-    lines = rows.join(broadcast_if_small(fresh), "batch_id", "left_semi")
-    candidates = clean_deals(lines)
-    stored = read_or_empty(spark, f"{root}/deals", CLEAN_SCHEMA + ", load bigint")
-    existing = stored.filter(F.col("load") != load_id).select(*CLEAN_COLUMNS)
-    cond = null_safe_on(candidates, existing, [(c, c) for c in CLEAN_COLUMNS])
-    new_rows = candidates.join(existing, cond, "left_anti").checkpoint()
-    inserted = new_rows.count()
-    new_rows.write.mode("overwrite").parquet(f"{root}/deals/load={load_id}")
-    marks = fresh.select("batch_id", F.lit(load_id).cast("bigint").alias("load_id"))
-    marks.write.mode("overwrite").parquet(f"{root}/loaded_batches/load={load_id}")
-    history = read_or_empty(spark, f"{root}/pipeline_runs", RUN_HISTORY_SCHEMA + ", load bigint")
-    if history.filter(F.col("load") == load_id).limit(1).count() == 0:
-        record = spark.createDataFrame([(load_id, inserted)], "id bigint, rows_loaded bigint")
-        record.select("id", F.current_timestamp().alias("run_at"), "rows_loaded").write.mode("append").parquet(
-            f"{root}/pipeline_runs/load={load_id}"
-        )
-    return inserted
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The run records of all finished loads."""
+    return read_or_empty(spark, f"{root}/manifest", MANIFEST_SCHEMA)
 
 
-def loads_by_arrival_year(batches: DataFrame) -> list[tuple[int, list[int]]]:
-    """Files grouped into one load per calendar year of arrival, in arrival order.
+def _of_all_loads(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    folders = [f"{row.folder}/{table}" for row in manifest(spark, root).select("folder").collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    Only file ids and years reach the driver (one small row per landed file).
-    """
-    ordered = batches.select("batch_id", F.year("arrived_at").alias("y"), "arrived_at").orderBy("arrived_at", "batch_id")
-    loads: dict[int, list[int]] = {}
-    for row in ordered.toLocalIterator():
-        loads.setdefault(row.y, []).append(row.batch_id)
-    return [(i + 1, ids) for i, (_, ids) in enumerate(sorted(loads.items()))]
+
+def stored_deals(spark: SparkSession, root: str) -> DataFrame:
+    """The deals of all finished loads."""
+    return _of_all_loads(spark, root, "deals", CLEAN_SCHEMA)
+
+
+def run_load(spark: SparkSession, root: str, rows: DataFrame, offered: DataFrame) -> int:
+    """Load those files of ``offered`` (batch_id) that are new, with their lines in ``rows``; return deals inserted."""
+    folder = f"{root}/load-{uuid.uuid4().hex[:12]}"
+    loaded = _of_all_loads(spark, root, "files", "batch_id bigint")
+    offered.select(F.col("batch_id").cast("bigint")).distinct().join(loaded, "batch_id", "left_anti").write.parquet(f"{folder}/files")
+    fresh = spark.read.schema("batch_id bigint").parquet(f"{folder}/files")
+    if fresh.isEmpty():
+        return 0
+    candidates = clean_deals(rows.join(fresh, "batch_id", "left_semi"))
+    existing = stored_deals(spark, root)
+    same = null_safe_on(candidates, existing, [(c, c) for c in CLEAN_COLUMNS])
+    candidates.join(existing, same, "left_anti").write.parquet(f"{folder}/deals")
+    inserted = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/deals").count()
+    last = manifest(spark, root).agg(F.max("id")).first()[0] or 0
+    record = spark.createDataFrame([(last + 1, inserted, folder)], "id bigint, rows_loaded bigint, folder string")
+    record.select("id", F.current_timestamp().alias("run_at"), "rows_loaded", "folder").coalesce(1).write.mode("append").parquet(
+        f"{root}/manifest"
+    )
+    return inserted
 
 
 def merge_all(spark: SparkSession, root: str, rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Run every load in arrival order and return the stored deals table."""
-    for load_id, ids in loads_by_arrival_year(batches):
-        run_load(spark, root, load_id, rows, ids)
+    """Load all files, one load for each calendar year of arrival, and return the stored deals.
+
+    Lines are set aside by year first, so that a load reads its own and no others.
+    """
+    files = batches.select("batch_id", F.year("arrived_at").alias("load_year"))
+    staged = f"{root}/staged-{uuid.uuid4().hex[:12]}"
+    rows.join(files, "batch_id").write.partitionBy("load_year").parquet(staged)
+    lines = spark.read.parquet(staged)
+    for row in files.select("load_year").distinct().orderBy("load_year").collect():
+        of_year = F.col("load_year") == row.load_year
+        run_load(spark, root, lines.filter(of_year).drop("load_year"), files.filter(of_year))
     return stored_deals(spark, root)

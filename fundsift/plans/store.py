@@ -7,14 +7,16 @@ nothing.  The history assumes one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundsift.operators.cleaning import CLEAN_COLUMNS
+from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 RUN_HISTORY_SCHEMA = "id bigint, run_at timestamp, rows_loaded bigint"
+VERSION_SCHEMA = "version bigint, folder string"
 
 # The stored table's declared columns, types and NOT NULL constraints, in declared order.
 DECLARED_COLUMNS = (
@@ -48,6 +50,10 @@ class Warehouse:
     def quality_report(self) -> str:
         return f"{self.root}/quality_report"
 
+    @property
+    def insights(self) -> str:
+        return f"{self.root}/insights"
+
     @property
     def deals_by_year(self) -> str:
         return f"{self.root}/deals_by_year"
@@ -68,9 +74,35 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def publish(spark: SparkSession, path: str, folder: str) -> None:
+    """Make ``folder`` the current version of the table at ``path``."""
+    versions = read_or_empty(spark, f"{path}/versions", VERSION_SCHEMA)
+    last = versions.agg(F.max("version")).first()[0] or 0
+    spark.createDataFrame([(last + 1, folder)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the current version of the table at ``path``; None before the first."""
+    latest = read_or_empty(spark, f"{path}/versions", VERSION_SCHEMA).orderBy(F.desc("version")).first()
+    return latest["folder"] if latest else None
+
+
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return it as stored.
+
+    The rows go to a new folder, which becomes current only once all are written.  A failed
+    write leaves the old table, and frames that read it keep working.
+    """
+    folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    publish(df.sparkSession, path, folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The current version of a table written by ``overwrite_table``; empty before the first."""
+    folder = current_version(spark, path)
+    return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
 
 
 def append_run_record(spark: SparkSession, path: str, rows_loaded: int) -> DataFrame:
@@ -130,10 +162,25 @@ def write_partitioned_by_year(df: DataFrame, path: str) -> None:
     touch only that folder; Parquet statistics on sector and round prune row groups.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = df.repartitionByRange(int(parts), "year", "sector", "round").sortWithinPartitions("year", "sector", "round")
+    # Company and amount split a combination that holds many deals.
+    laid_out = df.repartitionByRange(int(parts), "year", "sector", "round", "company_name", "funding_amount").sortWithinPartitions("year", "sector", "round")
     laid_out.write.mode("overwrite").partitionBy("year").parquet(path)
 
 
+def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
+    """One year of the table written by ``write_partitioned_by_year``, reading that year's folder only.
+
+    A year that isn't stored has no rows.
+    """
+    folder = f"{path}/year={year}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], CLEAN_SCHEMA)
+    found = spark.read.option("basePath", path).parquet(folder).select(*CLEAN_COLUMNS)
+    if others := [file for file in found.inputFiles() if f"/year={year}/" not in file]:
+        raise RuntimeError(f"files of other years would be read: {others[:3]}")
+    return found
+
+
 def read_partitioned_by_year(spark: SparkSession, path: str) -> DataFrame:
     """The table written by ``write_partitioned_by_year``, columns in the deals order."""
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fundsift") -> SparkSession:
@@ -41,6 +41,12 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, which is set up first where it isn't."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

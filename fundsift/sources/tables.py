@@ -17,8 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed deal lines: one row per line of a landed deal file, all values as text."""
-    return read_table(spark, data_dir, "deal_rows").select(*DEAL_ROW_COLUMNS)
+    """Landed deal lines: one row per line of a landed deal file, all values as text.
+
+    Where few large row groups keep Spark from splitting the files, the session setting
+    ``spark.fundsift.inputPartitions`` deals the lines out to so many tasks.
+    """
+    rows = read_table(spark, data_dir, "deal_rows").select(*DEAL_ROW_COLUMNS)
+    parts = spark.conf.get("spark.fundsift.inputPartitions", None)
+    return rows.repartition(int(parts)) if parts else rows
 
 
 def landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:

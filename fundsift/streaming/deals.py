@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundsift.functions.money import MONEY, exact_mean, money
 from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, normalise_deals
 from fundsift.plans.store import path_exists, read_or_empty
+from fundsift.session import checkpointed
 
 LANDED_LINE_SCHEMA = (
     "batch_id bigint, line_no int, company_name string, sector string, city string, funding_amount string, "
@@ -34,6 +35,8 @@ def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
         spark.readStream.schema(LANDED_LINE_SCHEMA)
         .option("maxFilesPerTrigger", 1)
         .option("latestFirst", "false")
+        # A file that keeps an old modification time is still new here.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 
@@ -183,7 +186,7 @@ def run_monthly_deals(spark: SparkSession, landing_dir: str, out_dir: str, check
     """
 
     def count_batch(batch: DataFrame, epoch_id: int) -> None:
-        dated = batch.filter(F.col("date").isNotNull()).select("date", "funding_amount").checkpoint()
+        dated = checkpointed(batch.filter(F.col("date").isNotNull()).select("date", "funding_amount"))
         seen = read_or_empty(spark, f"{out_dir}/seen", "latest date, epoch bigint")
         latest = seen.filter(F.col("epoch") < epoch_id).agg(F.max("latest")).first()[0]
         late = F.lit(False) if latest is None else F.col("date") < F.date_sub(F.lit(latest), delay_days)

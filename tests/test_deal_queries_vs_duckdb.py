@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duckdb_rows, same_rows
+from comparing import duckdb_rows, same_rows
 from fundsift.operators import duckdb_sql
 from fundsift.plans import jobs
 
@@ -46,7 +46,7 @@ def test_matches_duckdb(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["clean_deals", "sector_funding", "round_distribution", "amount_stats", "median_amount_by_sector"])
 def test_matches_duckdb_on_odd_rows(spark, name):
-    from conftest import data_root
+    from comparing import data_root
 
     odd = str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
     got = [tuple(r) for r in CASES[name](spark, odd).collect()]
