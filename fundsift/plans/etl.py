@@ -51,12 +51,15 @@ def store_clean_deals(raw: DataFrame, path: str) -> tuple[DataFrame, dict[str, i
 def store_insights(deals: DataFrame, path: str, queries: dict[str, insights.Query]) -> dict[str, DataFrame]:
     """Run named queries on the stored deals, store each result, and return the stored results.
 
-    Each is written as one file, which keeps the order of its rows; a failing query raises.
+    Every run has a folder of its own.  Results are summaries: each is written as one file,
+    which keeps the order of its rows.  A failing query raises.
     """
-    return {
-        name: overwrite_table(result.coalesce(1), f"{path}/{name}")
-        for name, result in insights.run_insights(deals, queries).items()
-    }
+    folder = f"{path}/run-{uuid.uuid4().hex[:12]}"
+    stored = {}
+    for name, result in insights.run_insights(deals, queries).items():
+        result.coalesce(1).write.parquet(f"{folder}/{name}")
+        stored[name] = deals.sparkSession.read.schema(result.schema).parquet(f"{folder}/{name}")
+    return stored
 
 
 def run_funding_etl(
