@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.llm.decontaminate import contamination
-from fundsift.llm.jobs import default_tokenizer
+from fundsift.llm.jobs import default_ranks
 from fundsift.llm.packing import packed
 from fundsift.llm.quality import with_quality
 from fundsift.llm.secrets import with_secrets, without_live_secrets
@@ -58,7 +58,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bucket, batch and place of every document, by its number of tokens."""
-    return packed(with_token_counts(docs, default_tokenizer()).select("doc_id", "n_tokens"))
+    return packed(with_token_counts(docs, default_ranks()).select("doc_id", "n_tokens"))
 
 
 STAGES = [

@@ -28,6 +28,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_ranks() -> str:
+    """The same vocabulary as ranks, which count faster; special tokens in texts are ordinary text here."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without the page around it."""
     pages = with_main_text(read_table(spark, data_dir, "pages"))
@@ -75,7 +80,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length bucket, batch and place of every document, by its number of tokens."""
-    docs = with_token_counts(read_table(spark, data_dir, "documents"), default_tokenizer())
+    docs = with_token_counts(read_table(spark, data_dir, "documents"), default_ranks())
     return packed(docs.select("doc_id", "n_tokens"))
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 # A single space between two visible characters.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# How texts are split before byte-level ranks apply.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Most pieces whose counts a worker remembers, and the longest piece it remembers.
 MAX_KNOWN_PIECES = 1_000_000
 MAX_KNOWN_LENGTH = 64
@@ -78,12 +82,18 @@ def piecewise_counter(encode_lengths: Callable[[list[str]], list[int]]) -> Calla
 
 
 def load_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
-    """A token counter from the name and content of a tokenizer file (.json or .model)."""
+    """A token counter from the name and content of a tokenizer file (.json, .model or .tiktoken)."""
     if name.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for run in balanced(texts) for ids in pieces.encode(run, num_threads=1)]
+    if name.endswith(".tiktoken"):
+        from tiktoken import Encoding
+
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+        encoding = Encoding(name, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return piecewise_counter(lambda texts: [len(encoding.encode_ordinary(text)) for text in texts])
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

@@ -104,6 +104,9 @@ def test_token_counts_equal_encoding_whole_texts(spark, mid_dir):
     docs = docs.unionByName(spark.createDataFrame([(t,) for t in extra], "text string"))
     for row in token_counts.with_token_counts(docs, path).collect():
         assert row.n_tokens == len(whole.encode(row.text, add_special_tokens=False).ids), row.text[:50]
+    plain = docs.filter(~F.col("text").contains("<|"))
+    for row in token_counts.with_token_counts(plain, path.replace(".json", ".tiktoken")).collect():
+        assert row.n_tokens == len(whole.encode(row.text, add_special_tokens=False).ids), row.text[:50]
 
 
 def test_passages_equal_a_scan_for_all_windows(spark):
