@@ -39,9 +39,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     vertex of its connected group.  Vertices may be of any orderable type; edges with a
     null end are left out."""
     scratch_root(edges.sparkSession)
-    given = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")).filter(F.col("v").isNotNull() & F.col("u").isNotNull())
-    lone = given.filter(F.col("v") == F.col("u")).select(F.col("v").alias("vertex"), F.col("v").alias("component"))
-    links = _downward(given.select(F.greatest("v", "u").alias("v"), F.least("v", "u").alias("u"))).checkpoint()
+    ends = edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    given = ends.select(F.greatest(src, dst).alias("v"), F.least(src, dst).alias("u")).distinct().checkpoint()
+    lone = given.filter("v = u").select(F.col("v").alias("vertex"), F.col("v").alias("component"))
+    links = given.filter("v > u")
     finished = links.isEmpty()
     while not finished:
         links = _round(links).checkpoint()
