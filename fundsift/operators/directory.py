@@ -66,3 +66,33 @@ def amount_outside_round_range(deals: DataFrame, ranges: DataFrame) -> DataFrame
         "round", deals_n.cast("bigint").alias("deals"), below.cast("bigint").alias("below"),
         above.cast("bigint").alias("above"), (deals_n - below - above).cast("bigint").alias("inside"),
     )
+
+
+def city_country_swaps(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Landed lines whose city and country look swapped, with both put right.
+
+    A value is misplaced when the directory has it in the other column and not in its own.
+    A line is returned when one of its two values is misplaced and the other one is too, or
+    is null.  ``home_city`` tells whether the directory has the company in the city put right.
+    """
+    clean = lambda c: title_case(normalise_text(c))
+    registered = directory.select(*[clean(c).alias(c) for c in ("company_name", "city", "country")])
+    places = registered.select("city", "country").unpivot([], ["city", "country"], "column", "place").filter("place IS NOT NULL")
+    only = places.groupBy("place").agg(F.min("column").alias("column"), F.max("column").alias("_last")).filter(F.col("column") == F.col("_last"))
+    countries = only.filter("column = 'country'").select(F.col("place").alias("_city"), F.lit(True).alias("_city_is_country"))
+    cities = only.filter("column = 'city'").select(F.col("place").alias("_country"), F.lit(True).alias("_country_is_city"))
+    lines = rows.select(
+        "batch_id", "line_no", "company_name", "city", "country",
+        clean("company_name").alias("_company"), clean("city").alias("_city"), clean("country").alias("_country"),
+    )
+    wrong_city, wrong_country = F.col("_city_is_country").isNotNull(), F.col("_country_is_city").isNotNull()
+    swapped = lines.join(countries, "_city", "left").join(cities, "_country", "left").filter(
+        (wrong_city & (wrong_country | F.col("_country").isNull())) | (wrong_country & F.col("_city").isNull())
+    )
+    homes = registered.dropna(subset=["company_name", "city"]).select(
+        F.col("company_name").alias("_company"), F.col("city").alias("_country"), F.lit(True).alias("_home")
+    )
+    return swapped.join(homes.distinct(), ["_company", "_country"], "left").select(
+        "batch_id", "line_no", "company_name", "city", "country", F.col("_country").alias("fixed_city"),
+        F.col("_city").alias("fixed_country"), F.col("_home").isNotNull().alias("home_city"),
+    )

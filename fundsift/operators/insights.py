@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundsift.functions.money import money_avg, money_millions, money_sum
+from fundsift.functions.money import money, money_avg, money_millions, money_round, money_sum
 
 AMOUNT = "funding_amount"
 
@@ -67,6 +67,21 @@ def sector_yearly_trend(deals: DataFrame) -> DataFrame:
     )
 
 
+def company_funding_timeline(deals: DataFrame) -> DataFrame:
+    """Per company and deal date: deals, what they raised, the total so far and days since the date before.
+
+    Deals are summed by date first, so the window holds a row for each date, not each deal.
+    """
+    dated = deals.filter(F.col("company_name").isNotNull() & F.col("date").isNotNull())
+    daily = dated.groupBy("company_name", "date").agg(F.count(F.lit(1)).alias("deals"), F.sum(money(AMOUNT)).alias("_raised"))
+    company = Window.partitionBy("company_name").orderBy("date")
+    return daily.select(
+        "company_name", "date", "deals", money_round(F.col("_raised")).alias("raised"),
+        money_round(F.sum("_raised").over(company)).alias("raised_to_date"),
+        F.datediff("date", F.lag("date").over(company)).alias("days_since_previous"),
+    )
+
+
 def round_distribution(deals: DataFrame) -> DataFrame:
     """Deal count and average funding per round, largest average first; a null round is a group."""
     return (

@@ -40,7 +40,8 @@ def distinct_lines(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return lines.join(arrivals, "batch_id", "left")
 
 
-def _order_key() -> F.Column:
+def line_order() -> F.Column:
+    """Sorts lines by their file's arrival, then file, then line number."""
     arrived = F.coalesce(F.col("arrived_at"), F.lit(_NEVER).cast("timestamp"))
     return F.struct(arrived.alias("a"), F.col("batch_id").alias("b"), F.col("line_no").alias("l"))
 
@@ -62,7 +63,7 @@ def line_outcomes(rows: DataFrame, batches: DataFrame) -> DataFrame:
                                  + tuple(f"raw_{c}" for c in DEAL_TEXT_COLUMNS))
     firsts = (
         normalised.groupBy(*CLEAN_COLUMNS)
-        .agg(F.min(_order_key()).alias("_f"))
+        .agg(F.min(line_order()).alias("_f"))
         .select(F.col("_f.b").alias("batch_id"), F.col("_f.l").alias("line_no"), F.lit(True).alias("first"))
     )
     marked = normalised.join(firsts, ["batch_id", "line_no"], "left").withColumn("first", F.coalesce("first", F.lit(False)))

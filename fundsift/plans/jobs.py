@@ -18,9 +18,9 @@ from fundsift.functions.money import parse_money
 from fundsift.functions.text import normalise_text, title_case
 from fundsift.functions.hashing import uniform
 from fundsift.operators import (
-    cleaning, directory, imputation, insights, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
+    cleaning, directory, imputation, insights, investor_names, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
 )
-from fundsift.plans import etl, merge, store
+from fundsift.plans import etl, merge, store, versions
 from fundsift.session import checkpointed, work_dir
 from fundsift.sources import csv_io, headers, tables
 
@@ -484,3 +484,45 @@ def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{_new_warehouse(spark, 'csv-export').root}/deals_csv"
     csv_io.export_deals_csv(_clean(spark, data_dir), path)
     return csv_io.read_deals_csv(spark, path)
+
+
+# -- names, places, and tables that change after loading --------------------------------
+
+def city_country_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines whose city and country look swapped, judged by the company directory."""
+    return directory.city_country_swaps(tables.deal_rows(spark, data_dir), tables.company_directory(spark, data_dir))
+
+
+def investor_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals per known investor over all its spellings; the map of spellings is stored."""
+    spellings = investor_names.spelling_map(_clean(spark, data_dir), tables.investors(spark, data_dir))
+    return investor_names.deals_per_investor(store.overwrite_table(spellings, work_dir(spark, "investor-spellings")))
+
+
+def company_funding_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each company raised on each deal date, and in total so far."""
+    return insights.company_funding_timeline(_clean(spark, data_dir))
+
+
+def corrected_deal_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every deal, with the number of versions reported."""
+    rows, batches = tables.deal_rows(spark, data_dir), tables.landing_batches(spark, data_dir)
+    return versions.store_corrected(rows, batches, _new_warehouse(spark, "corrected-deals"))
+
+
+def withdraw_landed_file(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The stored deals after one file, by default the first to arrive, has been taken back."""
+    warehouse = _new_warehouse(spark, "withdrawn-file")
+    versions.load_files(spark, tables.deal_rows(spark, data_dir), warehouse)
+    if batch_id is None:
+        first = tables.landing_batches(spark, data_dir).orderBy(F.asc_nulls_last("arrived_at"), F.asc_nulls_last("batch_id")).first()
+        if first is None:
+            return store.stored_table(spark, warehouse.deals, cleaning.CLEAN_SCHEMA)
+        batch_id = first["batch_id"]
+    return versions.withdraw_file(spark, batch_id, warehouse)
+
+
+def insight_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector results saved by one load for each year of arrivals, and what each load added."""
+    rows, batches = tables.deal_rows(spark, data_dir), tables.landing_batches(spark, data_dir)
+    return versions.yearly_runs(rows, batches, _new_warehouse(spark, "yearly-runs"))

@@ -42,6 +42,14 @@ class Warehouse:
     def deals(self) -> str:
         return f"{self.root}/deals"
 
+    @property
+    def deliveries(self) -> str:
+        return f"{self.root}/deliveries"
+
+    @property
+    def replaced_deals(self) -> str:
+        return f"{self.root}/replaced_deals"
+
     @property
     def run_history(self) -> str:
         return f"{self.root}/pipeline_runs"
