@@ -38,10 +38,12 @@ def normalise_deals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     null.  Then name-like columns are title-cased, the amount is read as a number and the
     date as a DATE with its year.  Each step is a separate projection so that every
     expensive expression (trimming, regular expressions, casts) runs once per row;
-    Catalyst keeps such projections apart rather than repeating the work.
+    Catalyst keeps such projections apart rather than repeating the work.  A deal column
+    that ``raw`` lacks is null on every row.
     """
     keep = tuple(keep)
     text = DEAL_TEXT_COLUMNS
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in text if c not in raw.columns})
     step = raw.select(*keep, *text, *[strip_whitespace(c).alias(f"_s_{c}") for c in text])
     step = step.select(
         *keep,
@@ -96,13 +98,14 @@ def keep_positive_amounts(df: DataFrame, amount: str = "funding_amount") -> Data
     return df.filter(F.col(amount) > 0)
 
 
-def clean_deals(raw: DataFrame) -> DataFrame:
+def clean_deals(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Landed lines -> the deals table: normalised, de-duplicated, positive amounts only.
 
     The amount filters act on grouping columns, so Catalyst moves them below the
-    de-duplication and fewer rows are shuffled; the result is the same.
+    de-duplication and fewer rows are shuffled; the result is the same.  ``extra`` columns
+    are passed through unchanged, and rows that differ in them are different deals.
     """
-    normalised = normalise_deals(raw)
+    normalised = normalise_deals(raw, keep=extra)
     return keep_positive_amounts(drop_null_amounts(drop_duplicate_rows(normalised)))
 
 

@@ -179,16 +179,15 @@ def run_monthly_deals(spark: SparkSession, landing_dir: str, out_dir: str, check
     """Monthly deal counts and exact totals by deal date, with late deals counted apart.
 
     Each landed file's watermark is the latest deal date counted from earlier files
-    minus ``delay_days``; a deal dated before it is late.  The latest date seen after
+    minus ``delay_days``; a deal dated before it is late.  The latest date seen up to
     each micro-batch is kept in ``out_dir/seen`` keyed by batch id, and each batch's
     monthly counts in ``out_dir/months`` keyed the same way, so a replayed batch
-    rewrites exactly its own output and reads only the state of earlier batches.
+    rewrites exactly its own output and reads only the state of the batch before.
     """
 
     def count_batch(batch: DataFrame, epoch_id: int) -> None:
         dated = checkpointed(batch.filter(F.col("date").isNotNull()).select("date", "funding_amount"))
-        seen = read_or_empty(spark, f"{out_dir}/seen", "latest date, epoch bigint")
-        latest = seen.filter(F.col("epoch") < epoch_id).agg(F.max("latest")).first()[0]
+        latest = read_or_empty(spark, f"{out_dir}/seen/epoch={epoch_id - 1}", "latest date").agg(F.max("latest")).first()[0]
         late = F.lit(False) if latest is None else F.col("date") < F.date_sub(F.lit(latest), delay_days)
         months = dated.groupBy(F.trunc("date", "month").alias("month")).agg(
             F.count_if(~late).cast("bigint").alias("deals"),
@@ -196,7 +195,8 @@ def run_monthly_deals(spark: SparkSession, landing_dir: str, out_dir: str, check
             F.count_if(late).cast("bigint").alias("late_deals"),
         )
         months.write.mode("overwrite").parquet(f"{out_dir}/months/epoch={epoch_id}")
-        dated.agg(F.max("date").alias("latest")).write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch_id}")
+        so_far = F.greatest(F.max("date"), F.lit(latest).cast("date"))
+        dated.agg(so_far.alias("latest")).write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch_id}")
 
     query = (
         new_deals(landed_lines(spark, landing_dir)).writeStream.foreachBatch(count_batch)

@@ -108,3 +108,10 @@ def test_components_of_chains_stars_and_lone_vertices(spark):
 
 def test_report_on_a_session_without_settings_finds_its_own_scratch_folder(spark, small_dir):
     assert jobs.quality_report(spark, small_dir).first().total_records > 0
+
+
+def test_cleaning_takes_absent_and_extra_columns(spark, lines):
+    clean = clean_deals(lines.drop("city").withColumn("note", F.col("batch_id") % 2), extra=("note",))
+    assert sorted((r.company_name, r.city, r.note) for r in clean.collect()) == [
+        ("Acme", None, 0), ("Acme", None, 1), ("Bolt", None, 1), ("Core", None, 0), ("Dune", None, 1)
+    ]
