@@ -18,9 +18,9 @@ from fundsift.functions.money import parse_money
 from fundsift.functions.text import normalise_text, title_case
 from fundsift.functions.hashing import uniform
 from fundsift.operators import (
-    cleaning, directory, imputation, insights, investor_names, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
+    cleaning, currency, directory, imputation, insights, investor_names, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
 )
-from fundsift.plans import etl, merge, store, versions
+from fundsift.plans import etl, merge, store, text_files, versions
 from fundsift.session import checkpointed, work_dir
 from fundsift.sources import csv_io, headers, tables
 
@@ -499,6 +499,17 @@ def investor_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return investor_names.deals_per_investor(store.overwrite_table(spellings, work_dir(spark, "investor-spellings")))
 
 
+def usd_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean deals with their currency and their amount in dollars."""
+    return currency.usd_deals(tables.deal_rows(spark, data_dir))
+
+
+def mixed_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals of raw text files, each line read by the header of its own file."""
+    lines = tables.read_table(spark, data_dir, "raw_file_lines")
+    return text_files.load_text_files(lines, _new_warehouse(spark, "text-files"))
+
+
 def company_funding_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each company raised on each deal date, and in total so far."""
     return insights.company_funding_timeline(_clean(spark, data_dir))

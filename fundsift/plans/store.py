@@ -50,6 +50,14 @@ class Warehouse:
     def replaced_deals(self) -> str:
         return f"{self.root}/replaced_deals"
 
+    @property
+    def rejected_files(self) -> str:
+        return f"{self.root}/rejected_files"
+
+    @property
+    def unread_lines(self) -> str:
+        return f"{self.root}/unread_lines"
+
     @property
     def run_history(self) -> str:
         return f"{self.root}/pipeline_runs"
