@@ -11,7 +11,7 @@ away from zero.  Rounding binary doubles directly would disagree on ties.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundsift.functions.text import WHITESPACE, blank_to_null
@@ -57,25 +57,12 @@ def parse_money(c: Column | str) -> Column:
     in magnitude.  Minus zero is returned as zero.
 
     This single expression repeats its inner steps inside conditional branches; over
-    large tables use ``with_money`` (or ``cleaning.normalise_deals``), which evaluates
-    each step once per row in its own projection.
+    large tables use ``cleaning.normalise_deals``, which evaluates each step once per row
+    in its own projection.
     """
     return bound_amount(read_amount(amount_digits(blank_to_null(F.col(c) if isinstance(c, str) else c))))
 
 
-def with_money(df: DataFrame, text: str, out: str) -> DataFrame:
-    """Add column ``out``: the amount read from normalised text column ``text``.
-
-    ``text`` must already be trimmed with null tokens and blanks made null (as
-    ``text.normalise_text`` does).  Each step is its own projection, so the regular
-    expression and the cast run once per row.
-    """
-    cols = [c for c in df.columns if c != out]
-    step = df.select(*cols, amount_digits(text).alias("_digits"))
-    step = step.select(*cols, read_amount("_digits").alias("_read"))
-    return step.select(*cols, bound_amount("_read").alias(out))
-
-
 def money(c: Column | str) -> Column:
     """A double amount as an exact 6-place decimal."""
     return (F.col(c) if isinstance(c, str) else c).cast(MONEY)

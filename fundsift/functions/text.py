@@ -105,5 +105,6 @@ def title_case(c: Column | str) -> Column:
 
 
 def fold_case_and_spaces(c: Column | str) -> Column:
-    """Lower-case a value and collapse each run of inner white space to one space."""
-    return F.lower(F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " "))
+    """Lower-case a value letter by letter and collapse each run of inner white space to one space."""
+    # Lower-casing whole strings gives a capital sigma another form at the end of a word.
+    return F.lower(F.translate(F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " "), "Σ", "σ"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundsift.functions.text import strip_whitespace
 from fundsift.operators.graph import connected_components
 
 # A company name that mentions its former name, e.g. "Acme Robotics (Formerly Acme Labs)".
@@ -35,8 +36,8 @@ def rename_links(deals: DataFrame) -> DataFrame:
     """(current, former) name pairs from company names that mention a former name."""
     named = deals.filter(F.col("company_name").rlike(_FORMERLY))
     return named.select(
-        F.trim(F.regexp_extract("company_name", _FORMERLY, 1)).alias("current"),
-        F.trim(F.regexp_extract("company_name", _FORMERLY, 2)).alias("former"),
+        strip_whitespace(F.regexp_extract("company_name", _FORMERLY, 1)).alias("current"),
+        strip_whitespace(F.regexp_extract("company_name", _FORMERLY, 2)).alias("former"),
     ).distinct()
 
 

@@ -20,7 +20,7 @@ from fundsift.sources.tables import DEAL_TEXT_COLUMNS
 
 def raw_column_profile(rows: DataFrame) -> DataFrame:
     """Per raw text column: lines, nulls, blanks, null tokens, padded values, distinct
-    values and the longest value in characters."""
+    values and the longest value in characters.  Without lines all counts are 0."""
     long = rows.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in DEAL_TEXT_COLUMNS
     ])).alias("cell")).select("cell.column_name", "cell.value")
@@ -40,11 +40,13 @@ def raw_column_profile(rows: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("token"), n).otherwise(0)).alias("tokens"),
         F.sum(F.when(F.col("padded"), n).otherwise(0)).alias("padded"),
         F.count(v).alias("distinct_values"),
-        F.coalesce(F.max(F.char_length(v)), F.lit(0)).alias("max_length"),
+        F.max(F.char_length(v)).alias("max_length"),
     )
-    return prof.select(
-        "column_name", *[F.col(c).cast("bigint").alias(c) for c in ("lines", "nulls", "blanks", "tokens", "padded", "distinct_values")],
-        F.col("max_length").cast("int").alias("max_length"),
+    names = rows.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in DEAL_TEXT_COLUMNS])).alias("column_name"))
+    count = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return names.join(prof, "column_name", "left").select(
+        "column_name", *[count(c, "bigint") for c in ("lines", "nulls", "blanks", "tokens", "padded", "distinct_values")],
+        count("max_length", "int"),
     )
 
 

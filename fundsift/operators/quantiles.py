@@ -121,14 +121,3 @@ def exact_median(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Dat
     )
     joined = _attach(counts, medians, keys, "left")
     return joined.select(*[F.col(k).alias(g) for k, g in zip(keys, groups)], "deals", "median_amount")
-
-
-def approx_quantiles(df: DataFrame, value: str, probabilities: list[float], groups: tuple[str, ...] = (),
-                     accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles per group with rank error at most 1/accuracy of the group.
-
-    Spark's ``percentile_approx`` keeps a mergeable Greenwald-Khanna summary per group,
-    so partial results combine across partitions and no group is gathered whole.
-    """
-    q = F.percentile_approx(value, probabilities, accuracy)
-    return df.groupBy(*groups).agg(F.count(value).alias("deals"), q.alias("_q"))

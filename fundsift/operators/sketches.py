@@ -35,8 +35,8 @@ def approx_median(deals: DataFrame, value: str, accuracy: int = 100_000) -> Data
 def approx_distinct(deals: DataFrame, value: str, groups: tuple[str, ...], rsd: float = 0.01) -> DataFrame:
     """Exact row count and HyperLogLog++ estimate of distinct ``value`` per group.
 
-    With rsd 0.01 the typical error is 1%; small groups are counted nearly exactly by
-    the sketch's sparse representation.
+    With rsd 0.01 the typical error is 1%, and less in small groups, whose size follows from
+    the number of registers still empty.
     """
     return deals.groupBy(*groups).agg(
         F.count(F.lit(1)).cast("bigint").alias("deals"),

@@ -25,3 +25,8 @@ def _key(row):
 def same_rows(left: list[tuple], right: list[tuple]) -> bool:
     """Multiset equality of rows, nulls allowed."""
     return sorted(left, key=_key) == sorted(right, key=_key)
+
+
+def same_frames(left, right) -> bool:
+    """Multiset equality of two DataFrames."""
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()

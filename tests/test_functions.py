@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.dates import parse_deal_date
 from fundsift.functions.money import parse_money
-from fundsift.functions.text import blank_to_null, normalise_text, strip_whitespace, title_case
+from fundsift.functions.text import blank_to_null, fold_case_and_spaces, normalise_text, strip_whitespace, title_case
 
 
 def _one(spark, expr, values, kind="string"):
@@ -50,3 +50,8 @@ def test_parse_deal_date(spark):
     got = _one(spark, parse_deal_date, values)
     d = datetime.date
     assert got == [d(2020, 1, 5), d(2020, 1, 5), d(2021, 8, 9), None, None, None, None, None, None, None]
+
+
+def test_folding_lowers_letter_by_letter(spark):
+    given = spark.createDataFrame([("ΟΔΟΣ \u00a0 Fund",)], "v string")
+    assert given.select(fold_case_and_spaces("v")).first()[0] == "οδοσ fund"

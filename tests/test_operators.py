@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from comparing import same_frames
 from fundsift.operators import cleaning, graph, numbering, quality, quantiles, sketches
 from fundsift.plans import jobs
 
@@ -168,8 +169,8 @@ def test_surrogate_ids_dense_and_stable(spark, small_dir):
     ids = sorted(r.id for r in a.select("id").collect())
     assert ids == list(range(1, len(ids) + 1))
     b = jobs.surrogate_deal_ids(spark, small_dir)
-    assert a.exceptAll(b).count() == 0
-    assert a.drop("id").exceptAll(jobs.clean_deals(spark, small_dir)).count() == 0
+    assert same_frames(a, b)
+    assert same_frames(a.drop("id"), jobs.clean_deals(spark, small_dir))
 
 
 def test_shuffle_rows_is_a_permutation(spark, small_dir):
@@ -178,9 +179,9 @@ def test_shuffle_rows_is_a_permutation(spark, small_dir):
     raw = tables.deal_rows(spark, small_dir)
     shuffled = jobs.shuffle_rows(spark, small_dir)
     assert sorted(r.position for r in shuffled.select("position").collect()) == list(range(1, raw.count() + 1))
-    assert shuffled.drop("position").exceptAll(raw).count() == 0
+    assert same_frames(shuffled.drop("position"), raw)
     again = jobs.shuffle_rows(spark, small_dir)
-    assert shuffled.exceptAll(again).count() == 0
+    assert same_frames(shuffled, again)
 
 
 def test_injections_keep_rows_and_rates(spark, mid_dir):
@@ -218,7 +219,7 @@ def test_generate_deals_bounds_and_repeatable(spark, small_dir):
     rows = gen.collect()
     assert rows and all(ranges[r.round][0] <= r.funding_amount <= ranges[r.round][1] for r in rows)
     assert all(2018 <= r.date.year <= 2024 for r in rows)
-    assert gen.exceptAll(jobs.generate_deals(spark, small_dir)).count() == 0
+    assert same_frames(gen, jobs.generate_deals(spark, small_dir))
 
 
 def test_sector_imputation_holdout_accuracy(spark, mid_dir):
@@ -247,7 +248,7 @@ def test_csv_export_round_trip(spark, small_dir):
 
 def test_partitioned_store_prunes_year(spark, small_dir):
     back = jobs.partitioned_deal_store(spark, small_dir)
-    assert back.exceptAll(jobs.clean_deals(spark, small_dir)).count() == 0
+    assert same_frames(back, jobs.clean_deals(spark, small_dir))
     plan = back.filter(F.col("year") == 2021)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
 
