@@ -64,8 +64,8 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = len(term) >= MISSPELT_FROM
-            # One error leaves one of the term's ends as it is.
-            self.edges |= {term[:2].encode(), term[-2:].encode()}
+            # One error leaves one of the term's ends as it is. Words are compared as bytes, and so are the ends.
+            self.edges |= {term.encode()[:2], term.encode()[-2:]}
 
     def distance(self, word: str) -> int | None:
         """0 if the word begins with a term, 1 if it is one but for one error, else None.

@@ -183,6 +183,10 @@ def test_quality_and_toxicity_on_labelled_documents(spark, small_dir):
 def test_misspelt_terms_and_quotations():
     lexicon = toxicity.Lexicon(["idiot", "scum"])
     assert [lexicon.distance(w) for w in ("idiot", "idiots", "idi0t", "idot", "iddiot", "scun", "video")] == [0, 0, 1, 1, 1, None, None]
+    accented = toxicity.Lexicon(["débile", "écœurant"])
+    assert set(accented.finds(toxicity.words_of("Débiles, dÉbilement, debile, écœurants, écœurnt et début"))) == {
+        w.encode() for w in ("débiles", "débilement", "debile", "écœurants", "écœurnt")
+    }
     finds = {b"idiot": 1.0}
     abuse, quote = (max(toxicity.context_scores(t, finds)) for t in ("you are an idiot", 'he said the word "idiot" twice'))
     assert abuse > 1 > quote
