@@ -1,35 +1,53 @@
 """License notices in documents, recognised by how well a known notice compresses them.
 
-Lines with a word that license notices use are candidates.  Each is compressed with
-zstandard, once plainly and once for each template, with the template as raw dictionary.
-The more bytes a template saves, the more of its wording the candidate has.  Compression is
-blind to small words that matter, such as a version number, so the best templates are then
-compared with the candidate word by word.
+The words around each word that license notices use are candidates, whatever lines they stand
+on; comment marks aren't words.  Each candidate is compressed with zstandard, once plainly and
+once for each template that can fit, with the template as raw dictionary.  The more bytes a
+template saves, the more of its wording the candidate has.  Compression is blind to small words
+that matter, such as a version number, so templates that save enough, and those too short to
+save much, are then compared with the candidate word by word. That also gives the places of all
+notices in it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The usual notices and opening sentences, by license.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
+# The usual notices and opening sentences, by license. Headings count only where they have their line to themselves.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
     "except in compliance with the License.",
     "MIT": "Released under the MIT License.",
+    "MIT heading": "MIT License",
+    "MIT heading with article": "The MIT License",
+    "MIT heading with short name": "The MIT License (MIT)",
     "MIT text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     "associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "GPL-2.0 header": GNU_HEADER.format("General Public License", "2"),
+    "GPL-2.0 header without later versions": "This program is free software; you can redistribute it and/or modify it "
+    "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "GPL-3.0 header": GNU_HEADER.format("General Public License", "3"),
+    "LGPL-2.0 header": GNU_HEADER.format("Library General Public License", "2"),
+    "LGPL-2.1 header": GNU_HEADER.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0 header": GNU_HEADER.format("Lesser General Public License", "3"),
+    "AGPL-3.0 header": GNU_HEADER.format("Affero General Public License", "3"),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met",
@@ -41,79 +59,142 @@ TEMPLATES = {
 }
 
 # Words of which every template has one.
-CUE = re.compile(r"licen[sc]e|permission|permitted|public domain", re.IGNORECASE)
+CUE = re.compile(r"licen[sc]e|permission|permitted|public\W+domain", re.IGNORECASE)
 
-# Templates that save the most and are compared word by word.
-COMPARED = 3
+# Bytes that a template must save to be compared word by word, as a share of what it saves of its own text.
+# Templates that save few bytes of their own text are always compared: a changed word can cost them all.
+LEAST_SAVED = 0.25
+FEW_BYTES = 75
 
 # Words that may be missing or changed, as a share of the template's.
 MOST_DIFFERENT = 0.25
 
 WORD = re.compile(r"\w[\w.-]*\w|\w")
 # Words of which none may differ: they tell one license from the next.
-TELLING = re.compile(r"\d|^(?:by|nc|nd|sa|by-.*|cc.*|gnu|lesser|affero|apache|mit|mozilla|redistribution)$")
+TELLING = re.compile(r"\d|^(?:by|nc|nd|sa|by-.*|cc.*|gnu|lesser|library|affero|apache|mit|mozilla|redistribution)$")
 
 FOUND = "array<struct<license:string,start:int,end:int,saved:double,differences:array<string>>>"
 
 
+class Wording:
+    """One template: its words, and a compressor that knows them."""
+
+    def __init__(self, name: str, text: str):
+        self.license, self.heading = name.split()[0], " heading" in name
+        self.words = WORD.findall(text.lower())
+        self.limit = int(MOST_DIFFERENT * len(self.words))
+        self.reach = len(self.words) + self.limit
+        self.distinct = frozenset(self.words)
+        self.telling = frozenset(w for w in self.words if TELLING.search(w))
+        self.places: dict[str, list[int]] = {}
+        self.told = [0]  # telling words among the first n
+        for i, word in enumerate(self.words):
+            self.places.setdefault(word, []).append(i)
+            self.told.append(self.told[-1] + (word in self.telling))
+        known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.plain, self.primed = zstandard.ZstdCompressor(level=3), zstandard.ZstdCompressor(level=3, dict_data=known)
+        own = self.saved(self.words)[0]
+        self.least = LEAST_SAVED * own if own > FEW_BYTES else None
+
+    def saved(self, words: list[str]) -> tuple[int, float]:
+        """Bytes by which the template makes the words smaller, and their share."""
+        data = " ".join(words).encode()
+        alone = len(self.plain.compress(data))
+        less = alone - len(self.primed.compress(data))
+        return less, less / alone
+
+    def can_fit(self, around: set[str]) -> bool:
+        """Whether enough of the template's words, and all telling ones, are there in any order."""
+        return self.telling <= around and len(self.distinct - around) <= self.limit
+
+    def missing(self, start: int, end: int, errors: int) -> tuple[str, ...] | None:
+        """The differences if these words of the template are missing; None if they may not be."""
+        if self.told[end] > self.told[start] or errors + end - start > self.limit:
+            return None
+        return tuple("-" + w for w in self.words[start:end])
+
+    def places_in(self, words: list[str]) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+        """(first word, end, differences) wherever the words have the template's wording, within the limit.
+
+        ``states`` holds, by the number of template words read, the start with the fewest differences.
+        """
+        states: dict[int, tuple[int, tuple[str, ...]]] = {}
+        for i, word in enumerate(words):
+            following = {}
+            if states and not TELLING.search(word):
+                following = {k: (start, (*seen, "+" + word)) for k, (start, seen) in states.items() if len(seen) < self.limit}
+            for j in self.places.get(word, ()):
+                ways = [(i, skipped)] if (skipped := self.missing(0, j, 0)) is not None else []
+                for k, (start, seen) in states.items():
+                    if k <= j and (skipped := self.missing(k, j, len(seen))) is not None:
+                        ways.append((start, seen + skipped))
+                if not ways:
+                    continue
+                start, seen = min(ways, key=lambda way: len(way[1]))
+                if j + 1 not in following or len(seen) <= len(following[j + 1][1]):
+                    following[j + 1] = start, seen
+                if (rest := self.missing(j + 1, len(self.words), len(seen))) is not None:
+                    yield start, i + 1, seen + rest
+            states = following
+
+
 class Templates:
-    """Compressors and words of the templates."""
+    """The wordings that texts are searched for."""
 
     def __init__(self, templates: dict[str, str]):
-        self.plain = zstandard.ZstdCompressor(level=3)
-        self.primed = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-        )) for name, text in templates.items()}
-        self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
-        self.known: dict[str, tuple[str, int, int, float, list[str]] | None] = {}
-
-    def savings(self, block: str) -> list[tuple[float, str]]:
-        """How much smaller each template makes the block, best first."""
-        data = block.encode()
-        alone = len(self.plain.compress(data))
-        return sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.primed.items()), key=lambda x: (-x[0], x[1]))
-
-    def match(self, block: str) -> tuple[str, int, int, float, list[str]] | None:
-        """(license, start, end, saving, differences) of the notice in the block, or None."""
-        words = list(WORD.finditer(block.lower()))
-        best = None
-        for saved, name in self.savings(block)[:COMPARED]:
-            own = self.words[name]
-            parts = SequenceMatcher(None, own, [w[0] for w in words], autojunk=False).get_opcodes()
-            inside = [p for p in parts if p[0] == "equal"]
-            if not inside:
-                continue
-            first, last = inside[0][3], inside[-1][4]
-            lost, added = [], []
-            for kind, a, b, c, d in parts:
-                if kind != "equal":
-                    lost += own[a:b]
-                    added += [w[0] for w in words[max(c, first) : min(d, last)]]
-            differences = [f"-{w}" for w in lost] + [f"+{w}" for w in added]
-            if any(TELLING.search(w[1:]) for w in differences) or len(differences) > MOST_DIFFERENT * len(own):
-                continue
-            if best is None or len(differences) < len(best[4]):
-                best = (name.split()[0], words[first].start(), words[last - 1].end(), saved, differences)
-        return best
+        self.wordings = [Wording(name, text) for name, text in templates.items()]
+        self.reach = max(w.reach for w in self.wordings)
 
     def find(self, text: str) -> list[dict]:
-        found, at = [], 0
-        for line in text.split("\n") if CUE.search(text) else []:
-            if CUE.search(line):
-                if line not in self.known and len(self.known) < 100_000:
-                    self.known[line] = self.match(line)
-                if match := self.known.get(line) if line in self.known else self.match(line):
-                    name, start, end, saved, differences = match
-                    found.append({"license": name, "start": at + start, "end": at + end, "saved": saved, "differences": differences})
-            at += len(line) + 1
-        return found
+        """All notices of a text in order; where several templates match the same words, the one that explains most."""
+        cues = [m.start() for m in CUE.finditer(text)]
+        if not cues:
+            return []
+        places = [m.span() for m in WORD.finditer(text)]
+        words = [text[start:end].lower() for start, end in places]
+        starts = [start for start, _ in places]
+        ranges: dict[int, list[list[int]]] = {}  # of words to compare, by template
+        for cue in sorted({bisect_right(starts, at) - 1 for at in cues}):
+            around = set(words[max(0, cue - self.reach) : cue + self.reach + 1])
+            for n, wording in enumerate(self.wordings):
+                if not wording.can_fit(around):
+                    continue
+                first, end = max(0, cue - wording.reach), cue + wording.reach + 1
+                if wording.least is not None and wording.saved(words[first:end])[0] < wording.least:
+                    continue
+                known = ranges.setdefault(n, [])
+                if known and first <= known[-1][1]:
+                    known[-1][1] = end
+                else:
+                    known.append([first, end])
+        matches = []
+        for n, parts in ranges.items():
+            wording = self.wordings[n]
+            for first, last in parts:
+                for start, end, differences in wording.places_in(words[first:last]):
+                    start, end = start + first, end + first
+                    if wording.heading and not (
+                        (start == 0 or "\n" in text[places[start - 1][1] : places[start][0]])
+                        and (end == len(words) or "\n" in text[places[end - 1][1] : places[end][0]])
+                    ):
+                        continue
+                    matches.append((len(differences) - len(wording.words), start, end, n, differences))
+        taken, found = bytearray(len(words)), []
+        for _, start, end, n, differences in sorted(matches):
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                found.append({
+                    "license": self.wordings[n].license, "start": places[start][0], "end": places[end - 1][1],
+                    "saved": self.wordings[n].saved(words[start:end])[1], "differences": sorted(differences, key=lambda w: w[0] == "+"),
+                })
+        return sorted(found, key=lambda notice: notice["start"])
 
 
 def with_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str] | None = None) -> DataFrame:
     """``docs`` with ``licenses``: for each notice its license, place in characters, share of bytes saved and differences.
 
     Differences are words of the template that are missing (``-``) and words put in between
-    (``+``).  Every candidate line is looked at whole.  Null, empty and unlicensed texts have no
+    (``+``).  Notices may be wrapped over lines, and a line may hold several.  Null, empty and unlicensed texts have no
     notices.  Rows are kept as they are, repeated ones too; a column named ``licenses`` is replaced.
     """
     wordings = templates or TEMPLATES

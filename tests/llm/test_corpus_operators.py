@@ -202,11 +202,40 @@ def test_equal_texts_and_shifted_texts_in_phrases():
 
 def test_license_wording():
     known = licenses.Templates(licenses.TEMPLATES)
-    found = {t: (m := known.match(t)) and m[0] for t in (
+    found = {t: [notice["license"] for notice in known.find(t)] for t in (
         "Released under the MIT License.", "Licensed under CC BY-SA 4.0", "a license to kill",
         "This work is licensed under the GNU General Public License, version 2.", "Licensed under the Apache License, Version 1.1.",
     )}
-    assert list(found.values()) == ["MIT", "CC-BY-SA-4.0", None, "GPL-2.0", None]
+    assert list(found.values()) == [["MIT"], ["CC-BY-SA-4.0"], [], ["GPL-2.0"], []]
+
+
+def test_license_notices_wrapped_over_lines():
+    known = licenses.Templates(licenses.TEMPLATES)
+    mit = """MIT License
+
+Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    gnu = """# This {} is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {} as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    cases = [
+        (mit, ["MIT", "MIT"]), (bsd, ["BSD"]), ("He read the MIT License twice.", []),
+        (gnu.format("program", "General Public License", 3), ["GPL-3.0"]),
+        (gnu.format("program", "General Public License", 2).replace("\n# ", " "), ["GPL-2.0"]),
+        (gnu.format("library", "Lesser General Public License", 2.1), ["LGPL-2.1"]),
+        (gnu.format("program", "Affero General Public License", 3), ["AGPL-3.0"]),
+    ]
+    for text, expected in cases:
+        assert [notice["license"] for notice in known.find(text)] == expected, text
+    place = known.find("é\n" + bsd)[0]
+    assert ("é\n" + bsd)[place["start"] : place["end"]] == bsd[3:-1]
 
 
 def test_page_text():
