@@ -238,6 +238,16 @@ in the Software without restriction, including without limitation the rights"""
     assert ("é\n" + bsd)[place["start"] : place["end"]] == bsd[3:-1]
 
 
+def test_several_license_notices_on_one_line():
+    known = licenses.Templates(licenses.TEMPLATES)
+    both = "The code is released under the MIT License. The data is licensed under the Apache License, Version 2.0, as is the rest."
+    assert [both[n["start"] : n["end"]] for n in known.find(both)] == [
+        "released under the MIT License", "licensed under the Apache License, Version 2.0"
+    ]
+    reworded = "In this text " + "and so on " * 50 + "our work is licensed under the GNU General Public License, version 3."
+    assert [(n["license"], n["differences"]) for n in known.find(reworded)] == [("GPL-3.0", ["-this"])]
+
+
 def test_page_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body class="has-sidebar"><header>Site</header>
     <nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two <b>bold</b>.<p>Short.<div class="ad">Buy</div><p>End&copy;</article>
