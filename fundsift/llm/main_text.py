@@ -41,6 +41,13 @@ ASIDE_WORDS = frozenset(
     "navigation breadcrumb breadcrumbs sidebar footer masthead toolbar share sharing social related recommended "
     "recommendations comment comments disqus reply replies respond widget pagination pager search".split()
 )
+# Those of them that also name page layouts, such as right-sidebar for a page that has one.
+LAYOUT_WORDS = frozenset(
+    "banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead toolbar share sharing social widget search".split()
+)
+
+# First words of names that say what an element lacks or has beside it, or what an article is about.
+OTHER_NAMES = frozenset("has with no without category cat tag".split())
 HEADINGS = frozenset("h1 h2 h3".split())
 
 TOKEN = re.compile(
@@ -53,6 +60,15 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SENTENCE_END = re.compile(r"[.!?:;…。！？\"'”»)]$")
 
 
+@dataclass
+class Mark:
+    """An element whose class, id or role names say that it isn't part of the article."""
+
+    layout: bool  # the names may only describe the page's layout
+    article: bool  # an article or main element, or one that holds the page's title
+    chars: int = 0
+
+
 @dataclass
 class Line:
     """Text of one block element: whether an article element holds it, and what it counts for."""
@@ -60,34 +76,57 @@ class Line:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     heading: bool = False
+    title: bool = False
     in_article: bool = False
     aside: bool = False
+    marks: list[Mark] = field(default_factory=list)
     text: str = ""
     weight: int = 0
 
 
-def marks_aside(attributes: str) -> bool:
-    """Whether class, id or role names say that an element isn't part of the article."""
+def aside_words(attributes: str) -> set[str]:
+    """Words in class, id or role names that say that an element isn't part of the article."""
+    found: set[str] = set()
     for names in NAMES.findall(attributes):
         for name in names.strip("\"'").split():
             words = [w.lower() for w in WORD.findall(name)]
-            if words and words[0] not in ("has", "with", "no", "without") and not ASIDE_WORDS.isdisjoint(words):
-                return True
-    return False
+            if words and words[0] not in OTHER_NAMES:
+                found |= ASIDE_WORDS.intersection(words)
+    return found
+
+
+def settle_marks(lines: list[Line]) -> None:
+    """Set lines aside by the names of their elements, unless such an element holds most of the page's text.
+
+    Reader comments can be longer than the article, and a page can have nothing but a notice.  So
+    elements with such names don't count, and stay aside, unless they are or hold the article.
+    """
+    for line in lines:
+        for mark in line.marks:
+            mark.article |= line.title
+    total = 0
+    for line in lines:
+        if not line.aside and all(mark.layout or mark.article for mark in line.marks):
+            total += len(line.text)
+            for mark in line.marks:
+                mark.chars += len(line.text)
+    for line in lines:
+        line.aside = line.aside or any(2 * mark.chars <= total for mark in line.marks)
 
 
 def page_lines(page: str) -> list[Line]:
     """The lines of a page in order, empty ones left out."""
     lines, line = [], Line()
-    open_elements: list[tuple[str, bool, bool]] = []  # name, aside, article
+    open_elements: list[tuple[str, bool, bool, Mark | None]] = []  # name, aside, article, mark
     in_link, at = False, 0
 
-    def start_line(heading: bool = False) -> None:
+    def start_line(heading: bool = False, title: bool = False) -> None:
         nonlocal line
         if line.parts:
             lines.append(line)
         line = Line(
-            heading=heading, aside=any(e[1] for e in open_elements), in_article=any(e[2] for e in open_elements)
+            heading=heading, title=title, aside=any(e[1] for e in open_elements),
+            in_article=any(e[2] for e in open_elements), marks=[e[3] for e in open_elements if e[3]],
         )
 
     def add(text: str) -> None:
@@ -118,17 +157,20 @@ def page_lines(page: str) -> list[Line]:
                 open_elements.pop()
             within = any(e[2] for e in open_elements)
             aside = name in ASIDE_ELEMENTS or name == "header" and not within
-            aside = aside or name != "body" and bool(attributes) and marks_aside(attributes)
-            if (block and name != "hr" or aside) and not attributes.endswith("/"):
-                open_elements.append((name, aside, name in ("article", "main")))
+            words = aside_words(attributes) if attributes and name != "body" else None
+            mark = Mark(words <= LAYOUT_WORDS, name in ("article", "main")) if words else None
+            if (block and name != "hr" or aside or mark) and not attributes.endswith("/"):
+                open_elements.append((name, aside, name in ("article", "main"), mark))
                 block = True
         if block:
-            start_line(name in HEADINGS and not closing)
+            start_line(name in HEADINGS and not closing, name == "h1" and not closing)
     add(page[at:])
     start_line()
     for line in lines:
         line.text = " ".join(html.unescape("".join(line.parts)).split())
-    return [line for line in lines if line.text]
+    lines = [line for line in lines if line.text]
+    settle_marks(lines)
+    return lines
 
 
 def between_surge_and_dive(weights: list[int], window: int, surge: int) -> list[tuple[int, int]]:

@@ -254,3 +254,16 @@ def test_page_text():
     <section id="comments"><p>Nice article, thank you very much for writing all of this down for us.</p></section><footer>(c)</footer>"""
     assert main_text.main_text(page) == "A & B\n\nOne two bold.\n\nShort.\n\nEnd©"
     assert main_text.main_text("<p>Never closed. <a href='x") == "Never closed."
+
+
+def test_names_do_not_exclude_the_article_itself():
+    body = "<h1>Title</h1><p>The article says this.</p>"
+    comments = "<section id='comments'>" + "<article class='comment'><p>I read it and liked it very much.</p></article>" * 5 + "</section>"
+    for page in (
+        f"<article class='post category-social tag-search'>{body}</article>{comments}",
+        f"<article class='post sponsored'>{body}</article>{comments}",
+        f"<div class='right-sidebar'><article>{body}</article><div class='sidebar'>Latest posts</div>{comments}</div>",
+        f"<div class='sidebar-left'><div class='content'>{body}</div><div class='ad'>Buy</div></div>",
+    ):
+        assert main_text.main_text(page) == "Title\n\nThe article says this.", page
+    assert main_text.main_text(comments) == main_text.main_text("<div class='cookie-notice'><p>We use cookies.</p></div>") == ""
