@@ -1,10 +1,10 @@
 """The main text of web pages, found by how text is distributed over a page's lines.
 
-Markup is stripped into lines, one for each block element.  Every line gets a weight: the
-length of its text, without link text, and zero inside menus, page headers and footers,
-sidebars, forms, notices, adverts and reader comments.  Sums of the weights over a sliding
-window of lines rise steeply where an article begins (the surge) and fall to zero after
-its end (the dive); the text between the two is kept.
+Markup is stripped into lines, one for each block element.  Menus, page headers and footers,
+sidebars, forms, notices, adverts and reader comments are set aside.  Every other line gets a
+weight: the length of its text, without link text unless it is a heading or paragraph.  Sums of
+the weights over a sliding window of lines rise steeply where an article begins (the surge) and
+fall to zero after its end (the dive); all lines between the two are kept.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ LAYOUT_WORDS = frozenset(
 
 # First words of names that say what an element lacks or has beside it, or what an article is about.
 OTHER_NAMES = frozenset("has with no without category cat tag".split())
-HEADINGS = frozenset("h1 h2 h3".split())
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({UNREAD.replace(" ", "|")})\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)|<[!?][^>]*+>?"""
@@ -57,7 +57,6 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-SENTENCE_END = re.compile(r"[.!?:;…。！？\"'”»)]$")
 
 
 @dataclass
@@ -75,7 +74,7 @@ class Line:
 
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
-    heading: bool = False
+    prose: bool = False  # a heading or paragraph, whose links are text too
     title: bool = False
     in_article: bool = False
     aside: bool = False
@@ -120,12 +119,12 @@ def page_lines(page: str) -> list[Line]:
     open_elements: list[tuple[str, bool, bool, Mark | None]] = []  # name, aside, article, mark
     in_link, at = False, 0
 
-    def start_line(heading: bool = False, title: bool = False) -> None:
+    def start_line(prose: bool = False, title: bool = False) -> None:
         nonlocal line
         if line.parts:
             lines.append(line)
         line = Line(
-            heading=heading, title=title, aside=any(e[1] for e in open_elements),
+            prose=prose, title=title, aside=any(e[1] for e in open_elements),
             in_article=any(e[2] for e in open_elements), marks=[e[3] for e in open_elements if e[3]],
         )
 
@@ -163,7 +162,7 @@ def page_lines(page: str) -> list[Line]:
                 open_elements.append((name, aside, name in ("article", "main"), mark))
                 block = True
         if block:
-            start_line(name in HEADINGS and not closing, name == "h1" and not closing)
+            start_line(name in PROSE and not closing, name == "h1" and not closing)
     add(page[at:])
     start_line()
     for line in lines:
@@ -173,39 +172,32 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
-def between_surge_and_dive(weights: list[int], window: int, surge: int) -> list[tuple[int, int]]:
-    """Ranges of lines over which window sums stay above zero and reach ``surge`` (or the page's peak)."""
+def between_surge_and_dive(weights: list[int], window: int, surge: int) -> tuple[int, int]:
+    """The range of lines from the surge to the last dive.
+
+    The surge begins the first run of window sums above zero that reaches ``surge`` (or the page's
+    peak).  Later runs may be lower: a short last part still belongs to the article.
+    """
     sums = [sum(weights[i : i + window]) for i in range(len(weights))]
     least = min(surge, max(sums, default=0))
-    found, start = [], None
-    for i, total in enumerate([*sums, 0]):
-        if total and start is None:
-            start = i
-        elif not total and start is not None:
-            if max(sums[start:i]) >= least:
-                found.append((start, i))
-            start = None
-    return found
+    if not least:
+        return 0, 0
+    start = next(i for i, total in enumerate(sums) if total >= least)
+    while start and sums[start - 1]:
+        start -= 1
+    weighty = [i for i, weight in enumerate(weights) if weight and i >= start]
+    return weighty[0], weighty[-1] + 1
 
 
 def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     """The article of an HTML page: its blocks, each on one line, with an empty line between."""
-    lines = page_lines(page or "")
-    marked = any(line.in_article and not line.aside for line in lines)
+    lines = [line for line in page_lines(page or "") if not line.aside]
+    if any(line.in_article for line in lines):
+        lines, surge = [line for line in lines if line.in_article], 1
     for line in lines:
-        if not line.aside and (line.in_article or not marked):
-            line.weight = len(line.text) if marked else max(0, len(line.text) - line.link_chars)
-    kept = []
-    for start, end in between_surge_and_dive([line.weight for line in lines], window, 1 if marked else surge):
-        part = [line for line in lines[start:end] if line.weight]
-        if not marked:  # stray labels can touch the article where no element tells them apart
-            stray = [len(x.text) < 30 and not x.heading and not SENTENCE_END.search(x.text) for x in part]
-            while stray and stray[0]:
-                del part[0], stray[0]
-            while stray and stray[-1]:
-                del part[-1], stray[-1]
-        kept += part
-    return "\n\n".join(line.text for line in kept)
+        line.weight = len(line.text) if line.prose or line.in_article else max(0, len(line.text) - line.link_chars)
+    start, end = between_surge_and_dive([line.weight for line in lines], window, surge)
+    return "\n\n".join(line.text for line in lines[start:end])
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

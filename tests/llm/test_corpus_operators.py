@@ -267,3 +267,17 @@ def test_names_do_not_exclude_the_article_itself():
     ):
         assert main_text.main_text(page) == "Title\n\nThe article says this.", page
     assert main_text.main_text(comments) == main_text.main_text("<div class='cookie-notice'><p>We use cookies.</p></div>") == ""
+
+
+def test_all_blocks_between_surge_and_dive_are_kept():
+    long = "Whisk the eggs, add the flour and the milk, and leave the batter to rest for half an hour before you fry it."
+    advert = "<div class='ad'>Buy now</div>" * 4
+    menu = "".join(f"<div><a href='/{n}'>Page {n}</a></div>" for n in range(4))
+    cases = {
+        "<p>Hello world</p>": ["Hello world"],
+        f"{menu}<h1><a href='/x'>Pancakes</a></h1><p>{long}</p><ul><li>Two eggs<li>Flour</ul>{menu}": ["Pancakes", long, "Two eggs", "Flour"],
+        f"<p>{long}</p>{advert}<p>Enjoy</p>": [long, "Enjoy"],
+        f"<p>{long}</p><div><a href='/x'>Batter</a></div><p>Enjoy</p>": [long, "Batter", "Enjoy"],
+    }
+    for page, blocks in cases.items():
+        assert main_text.main_text(page).split("\n\n") == blocks, page
