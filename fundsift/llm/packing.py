@@ -17,8 +17,8 @@ from fundsift.session import scratch_root
 BUCKETS = 16
 BATCH_TOKENS = 16_384
 
-# Lengths are exact up to this; above it they are rounded up to one of as many steps in each
-# doubling, which keeps the histogram small and adds less than one token in so many.
+# Lengths are counted one by one up to this; above it in as many steps for each doubling, which
+# keeps the histogram small. Each step stands for the longest length in it.
 EXACT_LENGTHS = 128
 
 # Rows numbered together in one task.
@@ -61,7 +61,8 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> li
 
 def length_buckets(docs: DataFrame, length: str = "n_tokens", buckets: int = BUCKETS) -> list[int]:
     """Boundaries over the lengths of all rows; only the histogram, of a few thousand steps, is gathered."""
-    histogram = docs.groupBy(step_up(F.greatest(F.coalesce(length, F.lit(0)), F.lit(0))).alias("length")).count()
+    size = F.greatest(F.coalesce(length, F.lit(0)), F.lit(0))
+    histogram = docs.groupBy(step_up(size).alias("step")).agg(F.max(size).alias("length"), F.count("*").alias("count"))
     rows = sorted((r["length"], r["count"]) for r in histogram.collect())
     return best_boundaries(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64), buckets)
 

@@ -170,6 +170,12 @@ def test_batches_keep_every_row_within_budget(spark):
     assert all(len(own) == 4_096 // max(1, own[0].padded_length) for (b, k), own in batches.items() if k < full[b])
 
 
+def test_rows_are_padded_to_the_longest_of_their_bucket(spark):
+    docs = spark.range(6).select(F.col("id").alias("doc_id"), F.lit(5_461).alias("n_tokens"))
+    rows = packing.packed(docs, batch_tokens=16_384).collect()
+    assert {r.padded_length for r in rows} == {5_461} and sorted(r.batch for r in rows) == [0, 0, 0, 1, 1, 1]
+
+
 def test_quality_and_toxicity_on_labelled_documents(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
