@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundsift.llm.boosted_rules import COUNTS, with_quality_rules
 from fundsift.llm.decontaminate import contamination
+from fundsift.llm.divergence import source_divergence
 from fundsift.llm.licenses import with_licenses
 from fundsift.llm.main_text import with_main_text
 from fundsift.llm.packing import packed
@@ -96,3 +98,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").filter(~held_out)
     docs = with_toxicity(read_table(spark, data_dir, "documents"), labels)
     return docs.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language depart from one another, and the terms that set each apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether they keep it."""
+    docs = with_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", *[f"rules.{c}" for c in (*COUNTS, "base_failed", "kept")])
