@@ -28,6 +28,9 @@ WHOLE = 1_000_000_000
 MOST_ENTRIES = 2_000_000
 MOST_CELLS = 1_000_000
 
+# Most sources of all languages whose totals are sent to every task.
+SOURCES_TO_SEND = 100_000
+
 COUNTS_SCHEMA = "lang string, source string, term binary, uses bigint, docs bigint"
 SUMS_SCHEMA = "lang string, source string, item string, value bigint"
 
@@ -131,10 +134,12 @@ def source_divergence(
     langs = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), listed.alias("totals"))
     langs = langs.join(terms.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms")), "lang", "left").fillna(0, ["n_terms"])
     langs = checkpointed(langs.withColumn("sources", F.col("totals.source")))
+    # A language can hold most terms: its terms only stay spread out if the totals come to them.
+    few = (langs.agg(F.sum(F.size("sources"))).first()[0] or 0) <= SOURCES_TO_SEND
 
     n_terms = F.col("n_terms")
     placed = F.transform("by_source", lambda u: F.struct((F.array_position("sources", u["source"]) - 1).cast("int").alias("place"), u["uses"].alias("uses")))
-    kept = terms.join(langs, "lang").withColumn("placed", placed)
+    kept = terms.join(F.broadcast(langs) if few else langs, "lang").withColumn("placed", placed)
     shares = F.transform("placed", lambda u: share(u["uses"], F.get("totals", u["place"])["total"], n_terms))
     least = F.transform("totals", lambda t: share(F.lit(0), t["total"], n_terms))
     compared = kept.select("lang", "sources", least.alias("least"), F.col("placed.place").alias("places"), shares.alias("shares"))
