@@ -20,7 +20,7 @@ from fundsift.llm.packing import packed
 from fundsift.llm.quality import with_quality
 from fundsift.llm.secrets import listed, with_secrets
 from fundsift.llm.simhash import near_duplicates
-from fundsift.llm.token_counts import with_token_counts
+from fundsift.llm.token_counts import special_tokens, with_token_counts
 from fundsift.llm.toxicity import with_toxicity
 from fundsift.sources.tables import read_table
 
@@ -30,9 +30,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def default_ranks() -> str:
-    """The same vocabulary as ranks, which count faster; special tokens in texts are ordinary text here."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def with_fast_token_counts(docs: DataFrame) -> DataFrame:
+    """``with_token_counts`` for the same vocabulary, read as ranks: the same counts in less time."""
+    path = default_tokenizer()
+    return with_token_counts(docs, path.removesuffix(".json") + ".tiktoken", special=special_tokens(path))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length bucket, batch and place of every document, by its number of tokens."""
-    docs = with_token_counts(read_table(spark, data_dir, "documents"), default_ranks())
+    docs = with_fast_token_counts(read_table(spark, data_dir, "documents"))
     return packed(docs.select("doc_id", "n_tokens"))
 
 

@@ -3,8 +3,9 @@
 Markup is stripped into lines, one for each block element.  Menus, page headers and footers,
 sidebars, forms, notices, adverts and reader comments are set aside.  Every other line gets a
 weight: the length of its text, without link text unless it is a heading or paragraph.  Sums of
-the weights over a sliding window of lines rise steeply where an article begins (the surge) and
-fall to zero after its end (the dive); all lines between the two are kept.
+the weights over a sliding window of lines rise steeply where an article begins (the surge).  After
+its end (the dive) they fall to zero, or only short lines outside of paragraphs and lists follow.
+All lines between the two are kept.
 """
 
 from __future__ import annotations
@@ -49,6 +50,10 @@ LAYOUT_WORDS = frozenset(
 # First words of names that say what an element lacks or has beside it, or what an article is about.
 OTHER_NAMES = frozenset("has with no without category cat tag".split())
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+# Elements that hold running text even where it is short.
+TEXT_ELEMENTS = frozenset("p li dd dt pre blockquote td th figcaption".split())
+LONG_LINE = 80
+RIGHTS = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved)", re.IGNORECASE)
 
 TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({UNREAD.replace(" ", "|")})\b[^>]*+>.*?(?:</\1\b[^>]*+>|\Z)|<[!?][^>]*+>?"""
@@ -76,6 +81,7 @@ class Line:
     link_chars: int = 0
     prose: bool = False  # a heading or paragraph, whose links are text too
     title: bool = False
+    running: bool = False  # in an element for running text
     in_article: bool = False
     aside: bool = False
     marks: list[Mark] = field(default_factory=list)
@@ -126,6 +132,7 @@ def page_lines(page: str) -> list[Line]:
         line = Line(
             prose=prose, title=title, aside=any(e[1] for e in open_elements),
             in_article=any(e[2] for e in open_elements), marks=[e[3] for e in open_elements if e[3]],
+            running=any(e[0] in TEXT_ELEMENTS for e in open_elements),
         )
 
     def add(text: str) -> None:
@@ -172,6 +179,13 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def goes_on(line: Line) -> bool:
+    """Whether an article reaches to this line: short lines outside of text elements, headings and notes on rights may follow it."""
+    if line.in_article:
+        return True
+    return not RIGHTS.match(line.text) and (line.running or len(line.text) >= LONG_LINE or line.text[-1] in ".!?…:;\"'”»。")
+
+
 def between_surge_and_dive(weights: list[int], window: int, surge: int) -> tuple[int, int]:
     """The range of lines from the surge to the last dive.
 
@@ -197,6 +211,7 @@ def main_text(page: str | None, window: int = WINDOW_LINES, surge: int = SURGE_C
     for line in lines:
         line.weight = len(line.text) if line.prose or line.in_article else max(0, len(line.text) - line.link_chars)
     start, end = between_surge_and_dive([line.weight for line in lines], window, surge)
+    end = next((i + 1 for i in range(end - 1, start - 1, -1) if goes_on(lines[i])), end)
     return "\n\n".join(line.text for line in lines[start:end])
 
 

@@ -146,8 +146,9 @@ def with_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tr
     """``docs`` with ``quality`` (0 to 1, higher is better) and ``accepted`` (0.5 or more).
 
     The labellers' accuracies come from the votes on all texts.  The scorer is fitted to about
-    ``training_texts`` of them, picked by a hash of the id.  A null text counts as empty, and
-    empty texts are scored like others (the labellers call them bad).  Rows are kept as they
+    ``training_texts`` of them, and never to more than twice as many, picked by a hash of id and text;
+    without ids the texts alone decide.  A null text counts as empty, and empty texts
+    are scored like others (the labellers call them bad).  Rows are kept as they
     are, repeated ones too; columns of the two names are replaced.
     """
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -156,8 +157,16 @@ def with_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tr
     counts = np.array([r["count"] for r in patterns], np.float64)
     labellers = fit_labellers(kinds, counts)
     share = min(1.0, training_texts / max(1.0, counts.sum()))
-    picked = F.pmod(F.xxhash64(F.col(doc_id).cast("string"), F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000
-    sample = docs.filter(picked).select(training_row(whole).alias("row")).select("row.*").toArrow()
+    draw = F.xxhash64(F.col(doc_id).cast("string"), whole, F.lit("quality"))
+
+    def drawn(share: float) -> pa.Table:
+        picked = docs.filter(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000)
+        rows = picked.select(draw.alias("draw"), training_row(whole).alias("row"))
+        return rows.orderBy("draw").limit(2 * training_texts).select("row.*").toArrow()
+
+    sample = drawn(share)
+    if not sample.num_rows and len(counts):  # few different rows, none of them drawn
+        sample = drawn(1.0)
     x = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
     weights, intercept = fit_logistic(x, posterior(sample["votes"].to_numpy(), *labellers))
 

@@ -1,10 +1,11 @@
 """Credentials in documents, told from widely copied examples by who else has them.
 
 Three patterns find credentials: values assigned to a name such as ``password``, access key
-ids, and long hexadecimal runs.  A fourth collects other long runs of letters and digits.
-How far a value has spread over the corpus then decides what it is.  A value that many
-owners have is an example from a manual or a template; one that few have looks like a live
-credential of theirs.  Long runs only count as credentials if they are such.
+ids, and long hexadecimal runs.  A fourth collects other long runs of letters and digits that look
+random and aren't part of an address, a path or encoded data.  How far a value has spread over the
+corpus then decides what it is.  A value that many owners have is an example from a manual or a
+template; one that few have looks like a live credential of theirs, unless the value itself looks
+like an ordinary word, a checksum or a commit id.
 
 Everything is a SQL expression, an aggregation or a join.  Only documents with candidates
 are set aside and shuffled, and values travel as hashes.
@@ -27,17 +28,40 @@ BASE_KINDS = (
     ("access", "(AKIA[A-Z0-9]+)", 20, 1),
     ("hex", "([0-9a-f]{24,})", 24, 1),
 )
-# A run of at least 20 with a digit, a capital and a small letter.
-RUN = "[A-Za-z0-9+/_=-]"
+# A run of at least 20 with a digit, a capital and a small letter.  Addresses and embedded data are matched
+# first and have no value, so that no part of them counts.  Lines of encoded data follow one another.
+RUN = "[A-Za-z0-9+/_-]"
 LONG_RUN = (
-    "key", rf"(?<!{RUN})((?={RUN}*[0-9])(?={RUN}*[A-Z])(?={RUN}*[a-z]){RUN}{{20,}})", 20, 1
+    "key", rf"(?:[A-Za-z][A-Za-z0-9+]*://|www\.|data:)[^\s\"'<>]*+"
+    rf"|(?<![A-Za-z0-9+/_.:@%&#~\\-])(?<![A-Za-z0-9+/=]{{20}}\r?\n)(?!sha[0-9]+-)"
+    rf"((?={RUN}*[0-9])(?={RUN}*[A-Z])(?={RUN}*[a-z]){RUN}{{20,200}}+)(?!=*\r?\n[A-Za-z0-9+/=]{{20}})(?![.:@%/]?[A-Za-z0-9])", 20, 1
 )
+# Lengths of common checksums in hexadecimal digits; commit ids have them too.
+CHECKSUM_LENGTHS = (32, 40, 56, 64, 96, 128)
 KIND_ORDER = [kind for kind, *_ in BASE_KINDS] + [LONG_RUN[0]]
 
-SPANS = "array<struct<start:int,kind:int,end:int,value_start:int,value:bigint>>"
+SPANS = "array<struct<start:int,kind:int,end:int,value_start:int,value:bigint,telling:boolean>>"
 SECRETS = "array<struct<kind:string,start:int,end:int,value_start:int,live:boolean>>"
 
 
+def looks_random(value: Column) -> Column:
+    """Whether digits, capitals and small letters are mixed as in a generated key, not as in names and paths."""
+    without = lambda pattern, put="": F.length(F.regexp_replace(value, pattern, put))
+    groups_of_digits = F.regexp_count(value, F.lit("[0-9]+"))
+    marks = F.length(value) - without("[^A-Za-z0-9]")
+    changes = without("[a-z]+|[A-Z]+|[0-9]+", ".")
+    return (groups_of_digits >= F.greatest(F.lit(2), F.length(value) / 16)) & (10 * marks <= F.length(value)) & (10 * changes >= 4 * F.length(value))
+
+
+def is_telling(value: Column, kind: str) -> Column:
+    """Whether a value that nobody else has can be a credential: words, checksums and commit ids can't."""
+    if kind == "assign":
+        return value.rlike("[0-9]|[a-z][A-Z]|[+/=_]")
+    if kind == "hex":
+        return ~F.length(value).isin(*CHECKSUM_LENGTHS)
+    return F.lit(True)
+
+
 def spans_of(text: Column, kind: str, pattern: str, shortest: int, group: int) -> Column:
     """Where ``pattern`` matches, in characters: each match starts where the text between it and the last one ends."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -51,8 +75,11 @@ def spans_of(text: Column, kind: str, pattern: str, shortest: int, group: int) -
         span = F.struct(
             begin.alias("start"), F.lit(KIND_ORDER.index(kind)).alias("kind"), end.alias("end"),
             (end - F.length(place["value"])).alias("value_start"), F.xxhash64(place["value"]).alias("value"),
+            is_telling(place["value"], kind).alias("telling"),
         )
         long_enough = F.length(place["value"]) >= shortest
+        if kind == LONG_RUN[0]:
+            long_enough &= looks_random(place["value"])
         return F.struct(
             end.alias("at"),
             F.when(long_enough, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"),
@@ -73,9 +100,9 @@ def candidates(text: Column) -> Column:
     return F.when(possible, found).otherwise(F.array().cast(SPANS))
 
 
-def widely_copied(found: DataFrame, owner: str, repository: str, owners: int) -> DataFrame:
-    """Values of ``_found`` that at least ``owners`` owners have in as many repositories."""
-    values = found.select(F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.explode("_found.value").alias("value"))
+def widely_copied(found: DataFrame, owners: int) -> DataFrame:
+    """Values of ``found`` that at least ``owners`` owners have in as many repositories."""
+    values = found.select("owner", "repository", F.explode("found.value").alias("value"))
     spread = values.groupBy("value").agg(F.count_distinct("owner").alias("o"), F.count_distinct("repository").alias("r"))
     return spread.filter((F.col("o") >= owners) & (F.col("r") >= owners)).select("value")
 
@@ -85,30 +112,30 @@ def with_secrets(
 ) -> DataFrame:
     """``docs`` with ``secrets``: kind, start and end (exclusive) in characters, value_start and ``live``.
 
-    Spans of the base kinds are always listed; ``live`` is false for values that ``owners`` or
-    more owners have in as many repositories.  Spans of kind ``key`` are listed only if live.
-    A null or empty text has none.  Null owners and repositories count for nobody, so their
-    values look live.  Rows are kept as they are, repeated ones too; a column named
-    ``secrets`` is replaced.
+    Spans of the base kinds are always listed.  ``live`` is false for values that ``owners`` or more owners
+    have in as many repositories, for assigned words, and for hexadecimal runs as long as a checksum or
+    commit id; such a run is live where it is assigned to a telling name.  Spans of kind ``key`` are listed
+    only if live.  A null or empty text has none.  Null owners and repositories count for nobody, so their
+    values look live.  Rows are kept as they are, repeated ones too; a column named ``secrets`` is replaced.
     """
     scratch_root(docs.sparkSession)
-    found_in = candidates(F.coalesce(F.col(text).cast("string"), F.lit("")))
-    quiet = docs.filter(F.size(found_in) == 0).withColumn("secrets", F.array().cast(SECRETS))
-    found = docs.withColumn("_found", found_in).filter(F.size("_found") > 0).withColumn(
-        "_values", F.array_sort(F.array_distinct(F.transform("_found", lambda s: s["value"])))
-    ).checkpoint()
-    copied = widely_copied(found, owner, repository, owners)
+    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), candidates(whole).alias("found"))
+    quiet = rows.filter(F.size("found") == 0).select("row", F.array().cast(SECRETS).alias("secrets"))
+    found = rows.filter(F.size("found") > 0).withColumn("values", F.array_sort(F.array_distinct(F.col("found.value")))).checkpoint()
+    copied = widely_copied(found, owners)
     # Documents with the same values, as copies have, are looked up once.
-    lists = found.select("_values").distinct().select("_values", F.explode("_values").alias("value"))
-    known = lists.join(copied, "value").groupBy("_values").agg(F.collect_list("value").alias("_copied"))
-    is_live = lambda s: F.coalesce(~F.array_contains("_copied", s["value"]), F.lit(True))
+    lists = found.select("values").distinct().select("values", F.explode("values").alias("value"))
+    known = lists.join(copied, "value").groupBy("values").agg(F.collect_list("value").alias("copied"))
+    is_live = lambda s: s["telling"] & F.coalesce(~F.array_contains("copied", s["value"]), F.lit(True))
     kinds = F.array(*[F.lit(kind) for kind in KIND_ORDER])
-    judged = F.transform("_found", lambda s: F.struct(
+    judged = F.transform("found", lambda s: F.struct(
         kinds[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         s["value_start"].alias("value_start"), is_live(s).alias("live"),
     ))
     kept = F.filter(judged, lambda s: s["live"] | (s["kind"] != LONG_RUN[0])).cast(SECRETS)
-    return found.join(known, "_values", "left").withColumn("secrets", kept).select(quiet.columns).unionByName(quiet)
+    both = found.join(known, "values", "left").select("row", kept.alias("secrets")).unionByName(quiet)
+    return both.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"], "secrets")
 
 
 def listed(spans: str | Column) -> Column:

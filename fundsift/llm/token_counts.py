@@ -81,8 +81,17 @@ def piecewise_counter(encode_lengths: Callable[[list[str]], list[int]]) -> Calla
     return count
 
 
-def load_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
-    """A token counter from the name and content of a tokenizer file (.json, .model or .tiktoken)."""
+def special_tokens(tokenizer_file: str) -> tuple[str, ...]:
+    """The texts that a .json tokenizer file reads as one token wherever they stand."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return tuple(token["content"] for token in json.load(file).get("added_tokens") or [])
+
+
+def load_counter(name: str, content: bytes, special: tuple[str, ...] = ()) -> Callable[[list[str]], list[int]]:
+    """A token counter from the name and content of a tokenizer file (.json, .model or .tiktoken).
+
+    Rank files don't name their special tokens, so these are given apart.
+    """
     if name.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
 
@@ -92,8 +101,11 @@ def load_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
         from tiktoken import Encoding
 
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-        encoding = Encoding(name, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return piecewise_counter(lambda texts: [len(encoding.encode_ordinary(text)) for text in texts])
+        known = {token: len(ranks) + k for k, token in enumerate(t for t in special if t.encode() not in ranks)}
+        encoding = Encoding(name, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens=known)
+        within = lambda text: any(token in text for token in known)
+        tokens = lambda text: encoding.encode(text, allowed_special="all") if within(text) else encoding.encode_ordinary(text)
+        return piecewise_counter(lambda texts: [len(tokens(text)) for text in texts])
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -109,12 +121,14 @@ def load_counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
     return lambda texts: [n for run in balanced(texts) for n in encode_lengths(run)]
 
 
-def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", most_tokens: int = 512) -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, tokenizer_file: str, text: str = "text", most_tokens: int = 512, special: tuple[str, ...] = ()
+) -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``most_tokens``).
 
     ``tokenizer_file`` is read once, where the job is started, and sent to the workers; it
     is a vocabulary and does not grow with the data.  No begin, end or padding tokens are
-    counted, and nothing is cut off.  A null text counts as empty and has no tokens.  Rows
+    counted, and nothing is cut off.  ``special`` names the special tokens of a rank file.  A null text counts as empty and has no tokens.  Rows
     are kept as they are, repeated ones too; columns of the three names are replaced.
     """
     with open(tokenizer_file, "rb") as file:
@@ -122,7 +136,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text",
 
     @F.arrow_udf("bigint")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = load_counter(*vocabulary.value)
+        count = load_counter(*vocabulary.value, special)
         for batch in batches:
             yield pa.array(count(batch.to_pylist()), pa.int64())
 
