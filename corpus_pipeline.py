@@ -11,23 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.llm.decontaminate import contamination
-from fundsift.llm.jobs import default_ranks
+from fundsift.llm.jobs import with_fast_token_counts
 from fundsift.llm.packing import packed
 from fundsift.llm.quality import with_quality
 from fundsift.llm.secrets import with_secrets, without_live_secrets
 from fundsift.llm.simhash import near_duplicates
-from fundsift.llm.token_counts import with_token_counts
 from fundsift.session import work_dir
 from fundsift.sources.tables import read_table
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """What the stages look at, and the whole document in ``_row``, where no result column can replace any of it."""
-    return docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")
+    """What the stages look at, and the whole document in ``_row``, where no result column can replace any of it.
+
+    Documents without a ``source`` column have no owner each.
+    """
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    return docs.select(F.struct("*").alias("_row"), "doc_id", "text", source.alias("source"))
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null texts are judged as empty ones.  Rows without an id and repeated rows are judged like others.
+    """
     return with_quality(with_rows(docs)).filter("accepted").select("_row.*")
 
 
@@ -43,22 +49,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that don't repeat benchmark items."""
+    """Documents that don't repeat benchmark items.
+
+    Null and empty texts repeat none and stay, as do rows without an id; repeated rows share their fate.
+    """
     found = contamination(with_rows(docs), read_table(spark, sf_dir, "benchmark"))
     return found.filter(~F.col("contaminated")).select("_row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with live-looking credentials replaced in their texts."""
+    """All documents, with live-looking credentials replaced in their texts and ``n_chars`` counted anew where they are.
+
+    Null texts stay null.  Rows without an id and repeated rows are kept.
+    """
     text = without_live_secrets("text")
-    length = F.length(text).cast(docs.schema["n_chars"].dataType)
-    found = with_secrets(with_rows(docs))
-    return found.select(F.col("_row").withField("text", text).withField("n_chars", length).alias("_row")).select("_row.*")
+    row = F.col("_row").withField("text", text)
+    if "n_chars" in docs.columns:
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(text.eqNullSafe(F.col("text")), F.col("_row.n_chars")).otherwise(length))
+    return with_secrets(with_rows(docs)).select(row.alias("_row")).select("_row.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bucket, batch and place of every document, by its number of tokens."""
-    return packed(with_token_counts(docs, default_ranks()).select("doc_id", "n_tokens"))
+    """Bucket, batch and place of every document, by its number of tokens.
+
+    Null and empty texts have no tokens and are packed too, as are rows without an id and repeated rows.
+    """
+    return packed(with_fast_token_counts(docs).select("doc_id", "n_tokens"))
 
 
 STAGES = [
