@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fundsift.functions.dates import read_deal_date
 from fundsift.functions.money import amount_digits, bound_amount, read_amount
-from fundsift.functions.text import blank_to_null, is_null_token, strip_whitespace, title_case
+from fundsift.functions.text import blank_to_null, is_null_token, normalise_text, strip_whitespace, title_case
 from fundsift.sources.tables import DEAL_TEXT_COLUMNS
 
 # The stored deals table: the eight deal columns, typed, plus the deal year.
@@ -98,14 +99,20 @@ def keep_positive_amounts(df: DataFrame, amount: str = "funding_amount") -> Data
     return df.filter(F.col(amount) > 0)
 
 
+def clean_extra(raw: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    """``raw`` with the text columns among ``extra`` trimmed, and null where blank or a null token."""
+    return raw.withColumns({c: normalise_text(c) for c in extra if raw.schema[c].dataType == StringType()})
+
+
 def clean_deals(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Landed lines -> the deals table: normalised, de-duplicated, positive amounts only.
 
     The amount filters act on grouping columns, so Catalyst moves them below the
     de-duplication and fewer rows are shuffled; the result is the same.  ``extra`` columns
-    are passed through unchanged, and rows that differ in them are different deals.
+    are kept, text trimmed and made null like other text, and rows that differ in them are
+    different deals.
     """
-    normalised = normalise_deals(raw, keep=extra)
+    normalised = normalise_deals(clean_extra(raw, extra), keep=extra)
     return keep_positive_amounts(drop_null_amounts(drop_duplicate_rows(normalised)))
 
 
@@ -118,7 +125,7 @@ FUNNEL_COLUMNS = ("rows_in", "duplicates_removed", "null_amounts_removed", "non_
 
 def distinct_with_copies(normalised: DataFrame) -> DataFrame:
     """Distinct normalised rows with ``_copies``, the number of lines that produced each."""
-    return normalised.groupBy(*CLEAN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return normalised.groupBy(*normalised.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def funnel_metrics(amount: str = "funding_amount", copies: str = "_copies") -> list[Column]:

@@ -155,8 +155,14 @@ Query = Callable[[DataFrame], DataFrame] | str
 
 
 def run_insights(deals: DataFrame, queries: dict[str, Query] = INSIGHT_QUERIES) -> dict[str, DataFrame]:
-    """Every named query over ``deals``, left lazy, by name."""
+    """Every named query over ``deals``, left lazy, by name.  A view of the caller's named ``companies`` stays as it was."""
+    spark = deals.sparkSession
+    before = spark.table("companies") if any(t.name == "companies" and t.isTemporary for t in spark.catalog.listTables()) else None
     deals.createOrReplaceTempView("companies")
-    return {
-        name: deals.sparkSession.sql(query) if isinstance(query, str) else query(deals) for name, query in queries.items()
-    }
+    try:
+        return {name: spark.sql(query) if isinstance(query, str) else query(deals) for name, query in queries.items()}
+    finally:
+        if before is None:
+            spark.catalog.dropTempView("companies")
+        else:
+            before.createOrReplaceTempView("companies")

@@ -20,7 +20,7 @@ def lifelike_deals(deals: DataFrame, rows: int | None = None, seed: int = 42) ->
     of its amount from one deal, company and country from the next, and investor and date from the two after
     that.  The digits themselves are drawn anew.  The same deals and seed give the same rows.
     """
-    order = [fine_uniform(seed, *CLEAN_COLUMNS), *[F.col(c) for c in CLEAN_COLUMNS]]
+    order = [fine_uniform(seed, *CLEAN_COLUMNS), *CLEAN_COLUMNS]
     shuffled = checkpointed(number_rows(deals.select(*CLEAN_COLUMNS), order, "place"))
     known = shuffled.count()
     rows = known if rows is None else rows

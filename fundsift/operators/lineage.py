@@ -6,6 +6,8 @@ line inside its deal (a window that would put a deal repeated a million times in
 task), each deal's first line is found with a partial aggregate (``min`` of the order
 key), and lines are matched back to it on (batch_id, line_no), a key that is unique per
 distinct line.  Identical lines read twice are collapsed first, with their count kept.
+Lines are cleaned once; after that a digest stands for the deal, so only narrow rows are
+grouped and joined.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundsift.operators.cleaning import CLEAN_COLUMNS, normalise_deals
+from fundsift.session import checkpointed
 from fundsift.sources.tables import DEAL_TEXT_COLUMNS
 
 # Latest representable arrival, used to order lines of unknown files last.
@@ -49,49 +52,35 @@ def line_order() -> F.Column:
 def line_outcomes(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Every distinct landed line with what the cleaning does to it.
 
-    Columns: batch_id, line_no, arrived_at, copies, the eight raw text columns, the nine
-    normalised columns prefixed ``n_``, ``first`` (the line is its deal's earliest line)
-    and ``outcome`` of its first copy: ``kept``, ``null_amount``, ``non_positive_amount``
+    Columns: batch_id, line_no, arrived_at, copies, ``first`` (the line is its deal's earliest
+    line) and ``outcome`` of its first copy: ``kept``, ``null_amount``, ``non_positive_amount``
     or ``duplicate`` (when another line came first).  Further copies are duplicates.
     """
-    lines = distinct_lines(rows, batches)
-    raw_renamed = lines.select(
-        "batch_id", "line_no", "arrived_at", "copies",
-        *[F.col(c).alias(f"raw_{c}") for c in DEAL_TEXT_COLUMNS], *DEAL_TEXT_COLUMNS,
-    )
-    normalised = normalise_deals(raw_renamed, keep=("batch_id", "line_no", "arrived_at", "copies")
-                                 + tuple(f"raw_{c}" for c in DEAL_TEXT_COLUMNS))
-    firsts = (
-        normalised.groupBy(*CLEAN_COLUMNS)
-        .agg(F.min(line_order()).alias("_f"))
-        .select(F.col("_f.b").alias("batch_id"), F.col("_f.l").alias("line_no"), F.lit(True).alias("first"))
-    )
-    marked = normalised.join(firsts, ["batch_id", "line_no"], "left").withColumn("first", F.coalesce("first", F.lit(False)))
+    normalised = normalise_deals(distinct_lines(rows, batches), keep=("batch_id", "line_no", "arrived_at", "copies"))
     amount = F.col("funding_amount")
-    outcome = (
-        F.when(~F.col("first"), F.lit("duplicate"))
-        .when(amount.isNull(), F.lit("null_amount"))
-        .when(amount <= 0, F.lit("non_positive_amount"))
-        .otherwise(F.lit("kept"))
-    )
-    return marked.select(
-        "batch_id", "line_no", "arrived_at", "copies",
-        *[F.col(f"raw_{c}").alias(c) for c in DEAL_TEXT_COLUMNS],
-        *[F.col(c).alias(f"n_{c}") for c in CLEAN_COLUMNS],
-        "first", outcome.alias("outcome"),
-    )
-
-
-def rejected_lines(outcomes: DataFrame) -> DataFrame:
-    """One row per rejected landed line (repeats included) with its reason and raw values."""
+    fate = F.when(amount.isNull(), F.lit("null_amount")).when(amount <= 0, F.lit("non_positive_amount")).otherwise(F.lit("kept"))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*CLEAN_COLUMNS)))).alias("deal")
+    lines = checkpointed(normalised.select("batch_id", "line_no", "arrived_at", "copies", digest, fate.alias("fate")))
+    firsts = lines.groupBy("deal").agg(F.min(line_order()).alias("_f"))
+    firsts = firsts.select(F.col("_f.b").alias("batch_id"), F.col("_f.l").alias("line_no"), F.lit(True).alias("first"))
+    marked = lines.join(firsts, ["batch_id", "line_no"], "left").withColumn("first", F.coalesce("first", F.lit(False)))
+    outcome = F.when(F.col("first"), F.col("fate")).otherwise(F.lit("duplicate"))
+    return marked.select("batch_id", "line_no", "arrived_at", "copies", "first", outcome.alias("outcome"))
+
+
+def rejected_lines(outcomes: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per rejected landed line (repeats included) with its reason and its raw values in ``rows``."""
     dup_copies = F.when(F.col("first"), F.col("copies") - 1).otherwise(F.col("copies"))
     reasons = F.concat(
         F.array_repeat(F.lit("duplicate"), dup_copies.cast("int")),
         F.when(F.col("first") & (F.col("outcome") != "kept"), F.array(F.col("outcome"))).otherwise(F.array().cast("array<string>")),
     )
-    return outcomes.select(
-        "batch_id", "line_no", F.explode(reasons).alias("reason"), *DEAL_TEXT_COLUMNS
+    rejected = outcomes.select("batch_id", "line_no", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+    # Copies of a line are equal, so any of them has its values.
+    values = rows.join(rejected, ["batch_id", "line_no"]).groupBy("batch_id", "line_no").agg(
+        F.first("reasons").alias("reasons"), *[F.first(c).alias(c) for c in DEAL_TEXT_COLUMNS]
     )
+    return values.select("batch_id", "line_no", F.explode("reasons").alias("reason"), *DEAL_TEXT_COLUMNS)
 
 
 def batch_funnel(outcomes: DataFrame, batches: DataFrame) -> DataFrame:

@@ -131,5 +131,5 @@ def shuffle_rows(rows: DataFrame, seed: int = 42) -> DataFrame:
     """Every row once with ``position`` 1..n in a seeded random order that depends only on
     the seed and the row values (identical rows are interchangeable)."""
     cols = rows.columns
-    order = [uniform(seed, "shuffle", *cols)] + [F.col(c) for c in cols]
+    order = [uniform(seed, "shuffle", *cols)] + cols
     return number_rows(rows, order, "position")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.operators import cleaning, insights, quality
+from fundsift.operators.numbering import in_place, positioned
 from fundsift.plans.store import Warehouse, append_run_record, overwrite_table
 from fundsift.operators.cleaning import FUNNEL_COLUMNS
 
@@ -28,60 +29,80 @@ class EtlResult:
     funnel: dict[str, int]
     report: DataFrame
     run_history: DataFrame
-    insights: dict[str, DataFrame]
+    results: dict[str, StoredResult]
 
+    @property
+    def insights(self) -> dict[str, DataFrame]:
+        """The answers by name, each in its query's order."""
+        return {name: result.frame for name, result in self.results.items()}
 
-def store_clean_deals(raw: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+
+def store_clean_deals(raw: DataFrame, path: str, extra: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, int]]:
     """Clean ``raw`` landed lines and replace the table at ``path``; return it and the funnel.
 
     The funnel (lines in, removed as duplicates, for a missing amount, for a
     non-positive amount, rows out) is observed on the de-duplicated rows during the
-    write, so no extra pass over the data is made.
+    write, so no extra pass over the data is made.  ``extra`` columns are stored too, and
+    rows that differ in them are different deals.
     """
-    normalised = cleaning.normalise_deals(raw)
+    normalised = cleaning.normalise_deals(cleaning.clean_extra(raw, extra), keep=extra)
     grouped = cleaning.distinct_with_copies(normalised)
     observation = Observation(f"cleaning_funnel_{uuid.uuid4().hex[:12]}")
     observed = grouped.observe(observation, *cleaning.funnel_metrics())
-    kept = cleaning.keep_positive_amounts(observed).select(*cleaning.CLEAN_COLUMNS)
+    kept = cleaning.keep_positive_amounts(observed).select(*cleaning.CLEAN_COLUMNS, *extra)
     stored = overwrite_table(kept, path)
     metrics = observation.get
     return stored, {name: int(metrics.get(name) or 0) for name in FUNNEL_COLUMNS}
 
 
-def store_insights(deals: DataFrame, path: str, queries: dict[str, insights.Query]) -> dict[str, DataFrame]:
+@dataclass
+class StoredResult:
+    """A query's result as stored: ``position`` and its columns, numbered ``c0``, ``c1``, ..., whatever their names are."""
+
+    rows: DataFrame
+    names: list[str]
+
+    @property
+    def frame(self) -> DataFrame:
+        """The result under its own names, in the query's order."""
+        return self.rows.orderBy("position").drop("position").toDF(*self.names)
+
+
+def store_result(result: DataFrame, folder: str) -> StoredResult:
+    """Store a query's result, of any size, with the place of each row.
+
+    Values that Parquet has no type for, such as intervals, are stored as text.
+    """
+    plain = result.toDF(*[f"c{i}" for i in range(len(result.columns))])
+    foreign = {f.name: F.col(f.name).cast("string") for f in plain.schema if f.dataType.typeName() in ("interval", "void")}
+    in_place(plain.withColumns(foreign)).write.parquet(folder)
+    return StoredResult(positioned(result.sparkSession.read.parquet(folder)), result.columns)
+
+
+def store_insights(deals: DataFrame, path: str, queries: dict[str, insights.Query]) -> dict[str, StoredResult]:
     """Run named queries on the stored deals, store each result, and return the stored results.
 
-    Every run has a folder of its own.  Results are summaries: each is written as one file,
-    which keeps the order of its rows.  A failing query raises.
+    Every run has a folder of its own, and every result a numbered one in it.  A failing query raises.
     """
     folder = f"{path}/run-{uuid.uuid4().hex[:12]}"
-    stored = {}
-    for name, result in insights.run_insights(deals, queries).items():
-        result.coalesce(1).write.parquet(f"{folder}/{name}")
-        stored[name] = deals.sparkSession.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return stored
+    return {name: store_result(result, f"{folder}/{i}") for i, (name, result) in enumerate(insights.run_insights(deals, queries).items())}
 
 
 def run_funding_etl(
-    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, queries: dict[str, insights.Query] | None = None
+    spark: SparkSession, raw: DataFrame, warehouse: Warehouse, queries: dict[str, insights.Query] | None = None, extra: tuple[str, ...] = ()
 ) -> EtlResult:
     """Run the deal job end to end on ``raw`` landed lines into ``warehouse``.
 
     Re-running on the same input replaces the deals table (one copy) and adds a run record.
     ``queries`` replaces the six insight queries by the caller's own: functions of the deals, or
-    SQL texts over the table ``companies``.
+    SQL texts over the table ``companies``.  ``extra`` names further columns to store.
     """
-    stored, funnel = store_clean_deals(raw, warehouse.deals)
+    stored, funnel = store_clean_deals(raw, warehouse.deals, extra)
     history = append_run_record(spark, warehouse.run_history, funnel["rows_out"])
     report = quality.quality_report(stored)
     saved_report = quality.save_report_json(report, f"{warehouse.quality_report}/run-{uuid.uuid4().hex[:12]}")
-    return EtlResult(
-        deals=stored,
-        funnel=funnel,
-        report=saved_report,
-        run_history=history,
-        insights=store_insights(stored, warehouse.insights, queries or insights.INSIGHT_QUERIES),
-    )
+    results = store_insights(stored, warehouse.insights, queries or insights.INSIGHT_QUERIES)
+    return EtlResult(deals=stored, funnel=funnel, report=saved_report, run_history=history, results=results)
 
 
 def funnel_frame(spark: SparkSession, funnel: dict[str, int]) -> DataFrame:

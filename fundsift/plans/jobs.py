@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.functions.dates import parse_deal_date
@@ -21,7 +21,7 @@ from fundsift.operators import (
     cleaning, currency, directory, imputation, insights, investor_names, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
 )
 from fundsift.plans import etl, merge, store, text_files, versions
-from fundsift.session import checkpointed, work_dir
+from fundsift.session import work_dir
 from fundsift.sources import csv_io, headers, tables
 
 
@@ -32,9 +32,11 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_deals(tables.deal_rows(spark, data_dir))
 
 
-def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deals table materialised once, for jobs that read it in several passes."""
-    return checkpointed(_clean(spark, data_dir))
+def _clean_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The deals table, or some of its columns, stored once for jobs that read it in several passes."""
+    deals, path = _clean(spark, data_dir).select(*columns or cleaning.CLEAN_COLUMNS), work_dir(spark, "clean-deals")
+    deals.write.parquet(path)
+    return spark.read.schema(deals.schema).parquet(path)
 
 
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def amount_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, maximum, mean and exact median amount of the deals table."""
-    return quality.amount_stats(_clean_once(spark, data_dir))
+    return quality.amount_stats(_clean_once(spark, data_dir, "funding_amount"))
 
 
 def records_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,7 @@ def sector_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_amount_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median deal amount per sector (null sector is a group)."""
-    return quantiles.exact_median(_clean_once(spark, data_dir), "funding_amount", ("sector",))
+    return quantiles.exact_median(_clean(spark, data_dir), "funding_amount", ("sector",))
 
 
 def deal_lookup_partitioned(
@@ -225,14 +227,10 @@ def stored_table_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _new_warehouse(spark, "funding-etl"))
     parts = []
-    for name, frame in result.insights.items():
-        ordered = frame.select(F.to_json(F.struct(*frame.columns)).alias("result"))
-        rows = ordered.withColumn("position", F.row_number().over(Window.orderBy(F.monotonically_increasing_id())))
-        parts.append(rows.select(F.lit(name).alias("query"), "position", "result"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, answer in result.results.items():
+        fields = [F.col(f"c{i}").alias(column) for i, column in enumerate(answer.names)]
+        parts.append(answer.rows.select(F.lit(name).alias("query"), F.col("position").cast("int").alias("position"), F.to_json(F.struct(*fields)).alias("result")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Questions a caller would put in SQL to the stored deals, under the name companies.
@@ -252,15 +250,14 @@ def own_named_queries(spark: SparkSession, data_dir: str, queries: dict[str, ins
     own = queries or OWN_QUERIES | {"yearly_trend": insights.yearly_trend}
     result = etl.run_funding_etl(spark, tables.deal_rows(spark, data_dir), _new_warehouse(spark, "own-queries"), own)
     parts = []
-    for name, frame in result.insights.items():
+    for name, answer in result.results.items():
+        kinds = dict(answer.rows.dtypes)
         cells = [F.struct(
             F.lit(column).alias("column_name"),
-            (F.lit(None) if kind.startswith(NUMBERS) else F.col(f"`{column}`")).cast("string").alias("text_value"),
-            (F.col(f"`{column}`") if kind.startswith(NUMBERS) else F.lit(None)).cast("double").alias("number_value"),
-        ) for column, kind in frame.dtypes]
-        # The stored result is one file, read in order.
-        position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
-        rows = frame.select(position.alias("position"), F.array(*cells).alias("_cells")).select("position", F.explode("_cells").alias("_cell"))
+            (F.lit(None) if kinds[f"c{i}"].startswith(NUMBERS) else F.col(f"c{i}")).cast("string").alias("text_value"),
+            (F.col(f"c{i}") if kinds[f"c{i}"].startswith(NUMBERS) else F.lit(None)).cast("double").alias("number_value"),
+        ) for i, column in enumerate(answer.names)]
+        rows = answer.rows.select(F.col("position").cast("int").alias("position"), F.explode(F.array(*cells)).alias("_cell"))
         parts.append(rows.select(F.lit(name).alias("query"), "position", "_cell.*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -300,7 +297,7 @@ def rejected_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line the cleaning drops, with its reason and raw values, written to a
     quarantine table and read back."""
     rows, batches = _rows_and_batches(spark, data_dir)
-    rejected = lineage.rejected_lines(lineage.line_outcomes(rows, batches))
+    rejected = lineage.rejected_lines(lineage.line_outcomes(rows, batches), rows)
     path = f"{_new_warehouse(spark, 'quarantine').root}/rejected_lines"
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -398,7 +395,7 @@ def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.heavy_hitters(_clean_once(spark, data_dir), "investor", 0.005)
+    return sketches.heavy_hitters(_clean_once(spark, data_dir, "investor"), "investor", 0.005)
 
 
 # -- ids, order, graphs, imputation ---------------------------------------------------------------
@@ -406,11 +403,11 @@ def approx_top_investors(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_deal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean deal with a dense id 1..n, ordered by the deal's values (repeatable)."""
     deals = _clean(spark, data_dir)
-    return numbering.number_rows(deals, [F.col(c) for c in cleaning.CLEAN_COLUMNS], "id")
+    return numbering.number_rows(deals, list(cleaning.CLEAN_COLUMNS), "id")
 
 
 def investor_syndicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return networks.investor_syndicates(_clean_once(spark, data_dir))
+    return networks.investor_syndicates(_clean(spark, data_dir))
 
 
 def company_rename_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,6 +507,14 @@ def mixed_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_files.load_text_files(lines, _new_warehouse(spark, "text-files"))
 
 
+def raw_csv_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole deal job on raw text files, extra columns included; return the missing values of the stored table."""
+    lines = tables.read_table(spark, data_dir, "raw_file_lines")
+    result = text_files.run_text_file_etl(lines, _new_warehouse(spark, "text-file-etl"))
+    counts = quality.missing_values(result.deals).withColumnRenamed("nulls", "missing")
+    return counts.select("column_name", F.lit(result.funnel["rows_out"]).cast("bigint").alias("rows"), "missing")
+
+
 def company_funding_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each company raised on each deal date, and in total so far."""
     return insights.company_funding_timeline(_clean(spark, data_dir))

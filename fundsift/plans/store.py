@@ -174,13 +174,16 @@ def write_partitioned_by_year(df: DataFrame, path: str) -> None:
 
     Rows are range-partitioned on (year, sector, round), so a large year spreads over
     several tasks and files, then sorted by those columns within each file and written
-    one folder per year (a null year gets its own folder).  Readers filtering on year
+    one folder per year (a null year gets its own folder).  As in ``overwrite_table``, a failed
+    write leaves the old table.  Readers filtering on year
     touch only that folder; Parquet statistics on sector and round prune row groups.
     """
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     # Company and amount split a combination that holds many deals.
     laid_out = df.repartitionByRange(int(parts), "year", "sector", "round", "company_name", "funding_amount").sortWithinPartitions("year", "sector", "round")
-    laid_out.write.mode("overwrite").partitionBy("year").parquet(path)
+    folder = f"{path}/data-{uuid.uuid4().hex[:12]}"
+    laid_out.write.partitionBy("year").parquet(folder)
+    publish(df.sparkSession, path, folder)
 
 
 def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
@@ -188,10 +191,11 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
 
     A year that isn't stored has no rows.
     """
-    folder = f"{path}/year={year}"
-    if not path_exists(spark, folder):
+    table = current_version(spark, path)
+    folder = f"{table}/year={year}"
+    if table is None or not path_exists(spark, folder):
         return spark.createDataFrame([], CLEAN_SCHEMA)
-    found = spark.read.option("basePath", path).parquet(folder).select(*CLEAN_COLUMNS)
+    found = spark.read.option("basePath", table).parquet(folder).select(*CLEAN_COLUMNS)
     if others := [file for file in found.inputFiles() if f"/year={year}/" not in file]:
         raise RuntimeError(f"files of other years would be read: {others[:3]}")
     return found
@@ -199,4 +203,4 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
 
 def read_partitioned_by_year(spark: SparkSession, path: str) -> DataFrame:
     """The table written by ``write_partitioned_by_year``, columns in the deals order."""
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+    return stored_table(spark, path, CLEAN_SCHEMA).select(*CLEAN_COLUMNS)

@@ -44,16 +44,21 @@ def write_csv(df: DataFrame, path: str, partition_by: str | None = None, date_fo
     writer.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, null_tokens: bool = True) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, multi_line: bool = False, null_tokens: bool = True, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Read headed CSV files as all-text columns named by the header.
 
     A path that does not exist raises.  Empty fields read as null; with ``null_tokens``
-    so do values exactly equal to a null token.
+    so do values exactly equal to a null token.  A line with too few fields has null in the
+    last columns, and one with too many loses the surplus; ``mode`` DROPMALFORMED leaves such
+    lines out and FAILFAST raises.  With ``multi_line``, values may hold line breaks, and each
+    file is read by one task.
     """
     df = (
         spark.read.option("header", "true").option("escape", '"').option("multiLine", str(multi_line).lower())
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8").option("inferSchema", "false").option("mode", "FAILFAST")
+        .option("encoding", "UTF-8").option("inferSchema", "false").option("mode", mode)
         .csv(path)
     )
     df = df.drop("_file") if "_file" in df.columns else df

@@ -159,7 +159,8 @@ def test_unlisted_lines_normalise_to_clean_deals(spark, small_dir):
 
     rows, batches = tables.deal_rows(spark, small_dir), tables.landing_batches(spark, small_dir)
     out = lineage.line_outcomes(rows, batches).filter(F.col("first") & (F.col("outcome") == "kept"))
-    kept = out.select(*[F.col(f"n_{c}").alias(c) for c in cleaning.CLEAN_COLUMNS])
+    lines = rows.distinct().join(out, ["batch_id", "line_no"], "left_semi")
+    kept = cleaning.normalise_deals(lines).select(*cleaning.CLEAN_COLUMNS)
     clean = jobs.clean_deals(spark, small_dir)
     assert kept.count() == clean.count() and kept.exceptAll(clean).count() == 0
 

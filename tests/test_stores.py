@@ -95,6 +95,24 @@ def test_own_queries_give_a_row_for_each_cell(spark, small_dir):
     assert {tuple(r) for r in rows} == {("one", 1, "n", None, 2.0), ("one", 1, "t", "a", None)}
 
 
+def test_own_queries_may_return_anything(spark, small_dir):
+    spark.range(3).createOrReplaceTempView("companies")
+    own = {
+        "twice": "SELECT sector, sector FROM companies WHERE sector IS NOT NULL ORDER BY sector DESC LIMIT 2",
+        "odd/name": "SELECT 1 AS `a``b`, make_interval(1, 2) AS i, NULL AS n, array(1, 2) AS l",
+        "all": "SELECT company_name FROM companies ORDER BY company_name NULLS LAST",
+    }
+    rows = jobs.own_named_queries(spark, small_dir, own).collect()
+    assert {(r.column_name, r.text_value, r.number_value) for r in rows if r["query"] == "odd/name"} == {
+        ("a`b", None, 1.0), ("i", "1 years 2 months", None), ("n", None, None), ("l", "[1, 2]", None)
+    }
+    assert [r.column_name for r in rows if r["query"] == "twice"] == ["sector"] * 4
+    found = [r.text_value for r in sorted((r for r in rows if r["query"] == "all"), key=lambda r: r.position)]
+    want = [r.company_name for r in jobs.clean_deals(spark, small_dir).collect()]
+    assert found == sorted(want, key=lambda n: (n is None, (n or "").encode()))
+    assert spark.table("companies").count() == 3
+
+
 def test_components_of_chains_stars_and_lone_vertices(spark):
     from fundsift.operators.graph import connected_components
 

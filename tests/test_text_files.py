@@ -10,8 +10,9 @@ from fundsift.functions.text import NULL_TOKENS
 from fundsift.operators.cleaning import CLEAN_COLUMNS, clean_deals
 from fundsift.operators.currency import usd_deals
 from fundsift.plans import jobs, store
-from fundsift.plans.text_files import load_text_files
+from fundsift.plans.text_files import load_text_files, run_text_file_etl
 from fundsift.session import work_dir
+from fundsift.sources.csv_io import read_csv_text
 from fundsift.sources.headers import REQUIRED_COLUMNS
 from fundsift.sources.tables import DEAL_TEXT_COLUMNS, deal_rows, read_table
 
@@ -81,3 +82,38 @@ def test_dollar_amounts_are_exact(spark, folder):
     plain, clean = deals.select(*CLEAN_COLUMNS).distinct(), clean_deals(deal_rows(spark, folder))
     assert plain.exceptAll(clean).isEmpty() and clean.exceptAll(plain).isEmpty()
     assert {r.currency for r in deals.select("currency").distinct().collect()} == {"INR", "USD"}
+
+
+def test_the_whole_job_keeps_extra_columns_and_short_lines(spark):
+    # Made-up files with columns of their own; a padded value doesn't make another deal.
+    head = "company_name,sector,funding_amount,date,round"
+    given = [
+        (1, 1, head + ",source_note,year"), (1, 2, "Acme,Fintech,5,2021-01-02,Seed, x ,1999"), (1, 3, "acme,Fintech,$5,2021-1-2,seed,x"),
+        (1, 4, "Bolt,Fintech,7"), (1, 5, "Core,Fintech,-1,2021-01-02,Seed,y"), (2, 1, head + ",rating"), (2, 2, "Acme,Fintech,5,2021-01-02,Seed,NA"),
+        (3, 1, "company_name,unread"), (3, 2, "Dune,x"),
+    ]
+    warehouse = store.Warehouse(work_dir(spark, "text-file-etl-test"))
+    result = run_text_file_etl(spark.createDataFrame(given, LINES), warehouse)
+    assert result.deals.columns == [*CLEAN_COLUMNS, "rating", "source_note"]
+    rows = sorted((r.company_name, r.funding_amount, r.year, r.rating, r.source_note or "") for r in result.deals.collect())
+    assert rows == [("Acme", 5, 2021, None, ""), ("Acme", 5, 2021, None, "x"), ("Bolt", 7, None, None, "")]
+    report = result.report.first()
+    assert report.missing_values["source_note"] == 2 and report.missing_values["rating"] == 3
+    assert result.run_history.count() == 1 and len(result.insights) == 6
+
+
+def test_missing_values_of_the_stored_text_files(spark, folder):
+    loaded = jobs.mixed_header_load(spark, folder).collect()
+    found = {r.column_name: r for r in jobs.raw_csv_etl_run(spark, folder).collect()}
+    assert {r.rows for r in found.values()} == {len(loaded)} and found["funding_amount"].missing == 0
+    for name, row in found.items():
+        assert row.missing == sum((r[name] if name in CLEAN_COLUMNS else r.extra.get(name)) is None for r in loaded)
+
+
+def test_short_and_long_csv_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b,c\n1\n1,2,3,4\n"x, y",NA, z \n')
+    path = str(tmp_path / "a.csv")
+    assert [tuple(r) for r in read_csv_text(spark, path).collect()] == [("1", None, None), ("1", "2", "3"), ("x, y", None, " z ")]
+    assert read_csv_text(spark, path, mode="DROPMALFORMED").collect()[-1].a == "x, y"
+    with pytest.raises(Exception):
+        read_csv_text(spark, path, mode="FAILFAST").collect()
