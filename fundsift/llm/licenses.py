@@ -3,10 +3,10 @@
 The words around each word that license notices use are candidates, whatever lines they stand
 on; comment marks aren't words.  Each candidate is compressed with zstandard, once plainly and
 once for each template that can fit, with the template as raw dictionary.  The more bytes a
-template saves, the more of its wording the candidate has.  Compression is blind to small words
-that matter, such as a version number, so templates that save enough, and those too short to
-save much, are then compared with the candidate word by word. That also gives the places of all
-notices in it.
+template saves, the more of its wording the candidate has, so templates that save nothing are left
+out, and of those that match the same words the one that saves most wins.  Compression is blind to
+small words that matter, such as a version number, so templates are confirmed word by word.  That
+also gives the places of all notices in the candidate.
 """
 
 from __future__ import annotations
@@ -56,22 +56,35 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "ISC heading": "ISC License",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "GPL-2.0 short name": "GPLv2", "GPL-3.0 short name": "GPLv3", "LGPL-3.0 short name": "LGPLv3", "AGPL-3.0 short name": "AGPLv3",
+    "Apache-2.0 as a choice": "or the Apache License, Version 2.0",
 }
+# Names that stand after a label, as in "SPDX-License-Identifier: MIT", and short names of licenses with their versions.
+LABELLED = (
+    "Apache-2.0 MIT BSD-2-Clause BSD-3-Clause ISC EPL-2.0 MPL-2.0 Unlicense GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only "
+    "GPL-3.0-or-later LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0 AGPL-3.0-only "
+    "AGPL-3.0-or-later CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0"
+).split()
+TEMPLATES |= {f"{name} {label}": f"{label}: {name}" for name in LABELLED for label in ("SPDX-License-Identifier", "License")}
+CREATIVE_COMMONS = "BY BY-SA BY-NC BY-ND BY-NC-SA BY-NC-ND".split()
+TEMPLATES |= {f"CC-{kind}-{version} short name": f"CC {kind} {version}" for kind in CREATIVE_COMMONS for version in ("2.0", "2.5", "3.0", "4.0")}
 
 # Words of which every template has one.
-CUE = re.compile(r"licen[sc]e|permission|permitted|public\W+domain", re.IGNORECASE)
+CUE = re.compile(r"licen[sc]e|permission|permitted|public\W+domain|\bCC\W+BY|\bA?L?GPLv\d", re.IGNORECASE)
 
 # Bytes that a template must save to be compared word by word, as a share of what it saves of its own text.
-# Templates that save few bytes of their own text are always compared: a changed word can cost them all.
-LEAST_SAVED = 0.25
-FEW_BYTES = 75
+LEAST_SAVED = 0.1
 
 # Words that may be missing or changed, as a share of the template's.
 MOST_DIFFERENT = 0.25
 
 WORD = re.compile(r"\w[\w.-]*\w|\w")
 # Words of which none may differ: they tell one license from the next.
-TELLING = re.compile(r"\d|^(?:by|nc|nd|sa|by-.*|cc.*|gnu|lesser|library|affero|apache|mit|mozilla|redistribution)$")
+TELLING = re.compile(r"\d|^(?:by|nc|nd|sa|by-.*|cc.*|gnu|lesser|library|affero|apache|mit|mozilla|eclipse|isc|redistribution|unlicense|spdx.*)$")
 
 FOUND = "array<struct<license:string,start:int,end:int,saved:double,differences:array<string>>>"
 
@@ -93,8 +106,7 @@ class Wording:
             self.told.append(self.told[-1] + (word in self.telling))
         known = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.plain, self.primed = zstandard.ZstdCompressor(level=3), zstandard.ZstdCompressor(level=3, dict_data=known)
-        own = self.saved(self.words)[0]
-        self.least = LEAST_SAVED * own if own > FEW_BYTES else None
+        self.least = LEAST_SAVED * self.saved(self.words)[0]
 
     def saved(self, words: list[str]) -> tuple[int, float]:
         """Bytes by which the template makes the words smaller, and their share."""
@@ -146,7 +158,7 @@ class Templates:
         self.reach = max(w.reach for w in self.wordings)
 
     def find(self, text: str) -> list[dict]:
-        """All notices of a text in order; where several templates match the same words, the one that explains most."""
+        """All notices of a text in order; where several templates match the same words, the one that saves most."""
         cues = [m.start() for m in CUE.finditer(text)]
         if not cues:
             return []
@@ -160,7 +172,7 @@ class Templates:
                 if not wording.can_fit(around):
                     continue
                 first, end = max(0, cue - wording.reach), cue + wording.reach + 1
-                if wording.least is not None and wording.saved(words[first:end])[0] < wording.least:
+                if wording.saved(words[first:end])[0] < wording.least:
                     continue
                 known = ranges.setdefault(n, [])
                 if known and first <= known[-1][1]:
@@ -178,9 +190,9 @@ class Templates:
                         and (end == len(words) or "\n" in text[places[end - 1][1] : places[end][0]])
                     ):
                         continue
-                    matches.append((len(differences) - len(wording.words), start, end, n, differences))
+                    matches.append((-wording.saved(words[start:end])[0], len(differences), start, end, n, differences))
         taken, found = bytearray(len(words)), []
-        for _, start, end, n, differences in sorted(matches):
+        for _, _, start, end, n, differences in sorted(matches):
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
                 found.append({

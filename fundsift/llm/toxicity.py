@@ -28,6 +28,8 @@ from fundsift.llm.linear import fit_logistic, scores
 # Common insults, to start from.
 INSULTS = "clown disgusting dumbass idiot imbecile loser moron pathetic retard scum scumbag stupid trash vermin worthless"
 
+GIVEN = frozenset(INSULTS.split())
+
 # Words around a find that speak to someone, and that report what someone said.
 ADDRESS = frozenset("you your youre u du dein deine tu ton ta toi te tus usted vous votre".split())
 REPORTING = frozenset(
@@ -46,8 +48,9 @@ TRAINING_DOCS = 4_000
 SHORTEST_STEM, LONGEST_STEM = 4, 12
 LEAST_DOCS, LEAST_SHARE, LEAST_RATIO = 5, 0.01, 20.0
 
-# Terms from this length on are also found with one error.
+# Terms from this length on are also found with one error; given ones then also in forms of up to so many more letters.
 MISSPELT_FROM = 5
+MORE_LETTERS = 3
 
 WORD_ENDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -63,12 +66,13 @@ class Lexicon:
             node = self.root
             for letter in term:
                 node = node.setdefault(letter, {})
-            node[""] = len(term) >= MISSPELT_FROM
+            longer = MORE_LETTERS if term in GIVEN else 0
+            node[""] = longer if len(term) >= MISSPELT_FROM else -1
             # One error leaves one of the term's ends as it is. Words are compared as bytes, and so are the ends.
             self.edges |= {term.encode()[:2], term.encode()[-2:]}
 
     def distance(self, word: str) -> int | None:
-        """0 if the word begins with a term, 1 if it is one but for one error, else None.
+        """0 if the word begins with a term, 1 if it is one, or a form of a given one, but for one error, else None.
 
         A state of the automaton is the number of letters read and of errors made.
         """
@@ -80,13 +84,15 @@ class Lexicon:
             if "" in node:
                 if not errors:
                     return 0
-                if not rest and node[""]:
+                if rest <= node[""]:
                     best = 1
             if rest and word[read] in node:
                 states.append((node[word[read]], read + 1, errors))
             if not errors:
                 if rest:
                     states.append((node, read + 1, 1))  # a letter too many
+                if rest > 1 and word[read] != word[read + 1] and word[read] in (swapped := node.get(word[read + 1], {})):
+                    states.append((swapped[word[read]], read + 2, 1))  # two letters swapped
                 for letter, child in node.items():
                     if letter:
                         states.append((child, read, 1))  # a letter left out

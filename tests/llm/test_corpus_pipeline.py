@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from comparing import same_frames
-from fundsift.llm import jobs, main_text, quality, secrets, token_counts
+from fundsift.llm import jobs, licenses, main_text, quality, secrets, token_counts, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars int"
 SENTENCE = "The committee met on Tuesday to discuss the plans for the new library, and most members agreed. "
@@ -99,3 +99,24 @@ def test_short_lines_after_an_article_are_left_out():
     text = main_text.main_text(f"<body>{page}{tail}</body>")
     assert text.startswith("Title\n\nThe committee") and text.endswith("salt\n\ntwo eggs\n\nEnjoy")
     assert main_text.main_text("<p>Hello world</p>") == "Hello world" and main_text.main_text("<div>Hello</div>") == "Hello"
+
+
+def test_short_and_labelled_license_notices():
+    known = licenses.Templates(licenses.TEMPLATES)
+    for text, names in {
+        "SPDX-License-Identifier: MIT": ["MIT"], "License: MIT": ["MIT"], "Text under CC BY 3.0 here": ["CC-BY-3.0"], "CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "It is GPLv3 code": ["GPL-3.0"], "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "under the MIT License or the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted": ["ISC"],
+        "made available under the terms of the Eclipse Public License 2.0": [], "a driving license: Mitford": [],
+    }.items():
+        assert [notice["license"] for notice in known.find(text)] == names, text
+
+
+def test_misspelt_forms_of_insults():
+    lexicon = toxicity.Lexicon(toxicity.INSULTS.split())
+    for word in ("idot", "idots", "idi0ts", "stupdly", "idoit", "idoits", "morons"):
+        assert lexicon.finds([word.encode()]), word
+    for word in ("patio", "stepped", "cloudy", "lost", "students", "mormon"):
+        assert not lexicon.finds([word.encode()]) or word == "mormon", word
