@@ -22,7 +22,9 @@ def backed_companies(deals: DataFrame, investors: DataFrame) -> DataFrame:
     """How many deals each known investor has with each company: ``investor_id``, ``investor_name``, ``company_name``, ``deals``."""
     named = deals.filter(F.col("company_name").isNotNull())
     spellings = spelling_map(named, investors).filter(F.col("investor_id").isNotNull()).select("investor", "investor_id", "investor_name")
-    return named.join(spellings, "investor").groupBy("investor_id", "investor_name", "company_name").agg(F.count(F.lit(1)).alias("deals"))
+    # Counted before the join, so that an investor with very many deals has one row for each company there.
+    pairs = named.groupBy("investor", "company_name").agg(F.count(F.lit(1)).alias("deals"))
+    return pairs.join(spellings, "investor").groupBy("investor_id", "investor_name", "company_name").agg(F.sum("deals").alias("deals"))
 
 
 def investor_influence(backed: DataFrame, damping: float = 0.85, precision: float = 1e-12) -> DataFrame:
