@@ -20,7 +20,7 @@ from fundsift.functions.hashing import uniform
 from fundsift.operators import (
     cleaning, currency, directory, imputation, insights, investor_names, lineage, networks, numbering, profiling, quality, quantiles, sketches, synth,
 )
-from fundsift.plans import etl, merge, store, text_files, versions
+from fundsift.plans import etl, merge, store, text_files, versions, warehouse
 from fundsift.session import work_dir
 from fundsift.sources import csv_io, headers, tables
 
@@ -501,6 +501,14 @@ def usd_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency.usd_deals(tables.deal_rows(spark, data_dir))
 
 
+def deal_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals with ids for their companies and investors, whose tables are stored next to them."""
+    deals = usd_deals(spark, data_dir)
+    return warehouse.load_warehouse(
+        deals, tables.company_directory(spark, data_dir), tables.investors(spark, data_dir), work_dir(spark, "deal-warehouse")
+    )
+
+
 def mixed_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals of raw text files, each line read by the header of its own file."""
     lines = tables.read_table(spark, data_dir, "raw_file_lines")
