@@ -22,6 +22,7 @@ from fundsift.llm.secrets import listed, with_secrets
 from fundsift.llm.simhash import near_duplicates
 from fundsift.llm.token_counts import special_tokens, with_token_counts
 from fundsift.llm.toxicity import with_toxicity
+from fundsift.llm.training_batches import training_batches
 from fundsift.sources.tables import read_table
 
 
@@ -30,10 +31,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def with_fast_token_counts(docs: DataFrame) -> DataFrame:
-    """``with_token_counts`` for the same vocabulary, read as ranks: the same counts in less time."""
+def default_ranks() -> tuple[str, tuple[str, ...]]:
+    """The same vocabulary as a rank file, which gives the same counts in less time, and its special tokens."""
     path = default_tokenizer()
-    return with_token_counts(docs, path.removesuffix(".json") + ".tiktoken", special=special_tokens(path))
+    return path.removesuffix(".json") + ".tiktoken", special_tokens(path)
+
+
+def with_fast_token_counts(docs: DataFrame) -> DataFrame:
+    """``with_token_counts`` for the default vocabulary, read as ranks."""
+    path, special = default_ranks()
+    return with_token_counts(docs, path, special=special)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,12 @@ def token_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed(docs.select("doc_id", "n_tokens"))
 
 
+def batch_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of all documents as a training loader takes them: in batches of a few thousand tokens."""
+    path, special = default_ranks()
+    return training_batches(read_table(spark, data_dir, "documents"), path, special=special)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of bytes and tokens of every document."""
     docs = with_token_counts(read_table(spark, data_dir, "documents"), default_tokenizer())
