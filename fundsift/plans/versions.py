@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, keep_positive_amounts, normalise_deals
 from fundsift.operators.insights import sector_funding
+from fundsift.operators.joins import null_safe_on
 from fundsift.operators.lineage import file_arrivals, line_order
 from fundsift.plans.store import Warehouse, overwrite_table, stored_table
 from fundsift.session import checkpointed
@@ -14,27 +15,51 @@ from fundsift.session import checkpointed
 
 # -- corrections ----------------------------------------------------------------------------
 
+DEAL_KEY = ("company_name", "round", "date", "investor")
+PLACE = "struct<a: timestamp, b: bigint, l: bigint>"
+REPLACED_SCHEMA = f"{CLEAN_SCHEMA}, placed {PLACE}"
+STANDING_SCHEMA = f"{CLEAN_SCHEMA}, versions bigint, placed {PLACE}"
+
+
 def deal_versions(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The clean deals, each with ``placed``, the first line that reports it in order of arrival."""
     lines = rows.join(file_arrivals(batches), "batch_id", "left")
     deals = keep_positive_amounts(normalise_deals(lines, keep=("batch_id", "line_no", "arrived_at")))
-    return deals.groupBy(*CLEAN_COLUMNS).agg(F.min(line_order()).alias("placed"))
+    return deals.groupBy(*CLEAN_COLUMNS).agg(F.min(line_order().cast(PLACE)).alias("placed"))
 
 
-def store_corrected(rows: DataFrame, batches: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the newest version of every deal, and the versions it replaced in a history table.
+def standing_versions(versions: DataFrame) -> DataFrame:
+    """The last placed version of every deal, with the number of its ``versions``.
 
     Versions are one deal when company, round, date and investor agree, nulls too.  Without a
     company or date a version can't be matched and is a deal of its own.
     """
-    versions = checkpointed(deal_versions(rows, batches))
     unmatched = F.when(F.col("company_name").isNull() | F.col("date").isNull(), F.struct(*CLEAN_COLUMNS))
-    newest = versions.groupBy("company_name", "round", "date", "investor", unmatched.alias("_unmatched")).agg(
+    newest = versions.groupBy(*DEAL_KEY, unmatched.alias("_unmatched")).agg(
         F.max(F.struct("placed", F.struct(*CLEAN_COLUMNS).alias("deal"))).alias("_newest"), F.count(F.lit(1)).alias("versions")
     )
-    stored = overwrite_table(newest.select("_newest.deal.*", "versions"), warehouse.deals)
-    overwrite_table(versions.select(*CLEAN_COLUMNS).exceptAll(stored.select(*CLEAN_COLUMNS)), warehouse.replaced_deals)
-    return stored
+    return newest.select("_newest.deal.*", "versions", "_newest.placed")
+
+
+def store_corrected(rows: DataFrame, batches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored deals up to date with landed lines: the newest version of every deal stands.
+
+    The versions that were replaced are kept in a history table.  Only deals that the lines report are
+    worked out anew, from their stored versions and the new ones; so files may come one by one, in any
+    order and repeatedly.  The history is written first: after a failed load, loading again mends it.
+    """
+    spark, new = rows.sparkSession, checkpointed(deal_versions(rows, batches))
+    standing = stored_table(spark, warehouse.deals, STANDING_SCHEMA)
+    replaced = stored_table(spark, warehouse.replaced_deals, REPLACED_SCHEMA)
+    reported = new.select(*[F.col(c).alias(f"_{c}") for c in DEAL_KEY]).distinct()
+    split = lambda stored, how: stored.join(reported, null_safe_on(stored, reported, [(c, f"_{c}") for c in DEAL_KEY]), how)
+
+    known = split(standing, "left_semi").drop("versions").unionByName(split(replaced, "left_semi"))
+    versions = checkpointed(known.unionByName(new).groupBy(*CLEAN_COLUMNS).agg(F.min("placed").alias("placed")))
+    changed = checkpointed(standing_versions(versions))
+    older = versions.exceptAll(changed.drop("versions"))
+    overwrite_table(split(replaced, "left_anti").unionByName(older), warehouse.replaced_deals)
+    return overwrite_table(split(standing, "left_anti").unionByName(changed), warehouse.deals).drop("placed")
 
 
 # -- withdrawn files --------------------------------------------------------------------------

@@ -115,6 +115,25 @@ def test_the_last_placed_version_of_a_deal_stands(spark):
     assert sorted(r.funding_amount for r in replaced.collect()) == [100, 200]
 
 
+def test_files_loaded_one_by_one_give_the_same_deals(spark):
+    # Made-up lines: a deal that is corrected twice, one that stays, one without a date, and deliveries that repeat.
+    lines = [
+        (1, 1, "Acme", "100", "2021-01-02"), (1, 2, "Bolt", "5", None), (1, 3, "Calm", "7", "2021-03-04"),
+        (2, 1, "Acme", "200", "2021-01-02"), (2, 2, "Bolt", "6", None), (3, 1, "Acme", "100", "2021-01-02"), (3, 2, "Acme", "300", "2021-01-02"),
+    ]
+    full = [(b, n, c, "Fintech", "Pune", a, None, "Vc", d, "India") for b, n, c, a, d in lines]
+    frame = lambda rows: spark.createDataFrame(rows, "batch_id bigint, line_no int, " + ", ".join(f"{c} string" for c in DEAL_ROW_COLUMNS[2:]))
+    batches = spark.sql("SELECT b AS batch_id, timestamp(t) AS arrived_at FROM VALUES (1L, '2020-01-01'), (2L, '2020-02-01'), (3L, '2020-03-01') AS v(b, t)")
+    want = [("Acme", 300, 3), ("Bolt", 5, 1), ("Bolt", 6, 1), ("Calm", 7, 1)]
+    for order in ([1, 2, 3], [3, 1, 2, 1]):
+        warehouse = store.Warehouse(work_dir(spark, "corrections-test"))
+        for file in order:
+            stored = versions.store_corrected(frame([r for r in full if r[0] == file]), batches, warehouse)
+        assert sorted((r.company_name, r.funding_amount, r.versions) for r in stored.collect()) == want
+        replaced = store.stored_table(spark, warehouse.replaced_deals, store.CLEAN_SCHEMA)
+        assert sorted(r.funding_amount for r in replaced.collect()) == [100, 200]
+
+
 def test_versions_add_up_to_the_clean_deals(spark, folder):
     total = jobs.corrected_deal_store(spark, folder).agg(F.sum("versions")).first()[0]
     assert total == clean_deals(deal_rows(spark, folder)).count()
