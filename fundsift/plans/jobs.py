@@ -503,7 +503,9 @@ def usd_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals with ids for their companies and investors, whose tables are stored next to them."""
-    deals = usd_deals(spark, data_dir)
+    deals = usd_deals(spark, data_dir).select(
+        "company_name", "investor", "sector", "city", "country", "round", "date", "year", "currency", "funding_amount", "amount_usd"
+    )
     return warehouse.load_warehouse(
         deals, tables.company_directory(spark, data_dir), tables.investors(spark, data_dir), work_dir(spark, "deal-warehouse")
     )
