@@ -1,22 +1,22 @@
-"""Streaming deal jobs: landed files are processed one by one in arrival order.
+"""Streaming deal jobs: landed files are processed in arrival order.
 
 The landing folder holds one Parquet file per landed deal file (the ``deal_rows``
-columns).  The file source takes files in modification-time order, one per micro-batch
-(``maxFilesPerTrigger=1``), so arrival order is kept and each micro-batch is exactly one
-landed file.  Every job keeps its progress in a checkpoint folder; stopping it and
-starting it again on the same checkpoint resumes where it stopped, without losing or
-repeating deals.  Runs use ``availableNow`` triggers: process what has landed, then stop.
-
-De-duplication across files is Spark's streaming ``dropDuplicates`` on all nine deal
-columns; its state grows with the number of distinct deals and is spread over the
-state-store partitions (use the RocksDB state store provider for large state).
+columns).  The file source takes files in modification-time order.  A file that lands
+alone is a micro-batch of its own; after a pause, the files that wait are taken together,
+up to ``WAITING_BYTES``, because every micro-batch has a fixed cost.  Every job keeps its
+progress in a checkpoint folder; stopping it and starting it again on the same checkpoint
+resumes where it stopped, without losing or repeating deals.  Runs use ``availableNow``
+triggers: process what has landed, then stop.
+
+De-duplication across files keeps a digest of every distinct deal in Spark's streaming
+state, which is spread over the shuffle partitions and held in RocksDB, on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from fundsift.functions.money import MONEY, exact_mean, money
 from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, normalise_deals
@@ -28,12 +28,18 @@ LANDED_LINE_SCHEMA = (
     "round string, investor string, date string, country string"
 )
 
+# Waiting files that one micro-batch takes together.
+WAITING_BYTES = 256 << 20
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing folder as a stream of lines, one landed file per micro-batch."""
+    """The landing folder as a stream of lines, in the order in which the files landed."""
     return (
         spark.readStream.schema(LANDED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", WAITING_BYTES)
         .option("latestFirst", "false")
         # A file that keeps an old modification time is still new here.
         .option("maxFileAge", "36500d")
@@ -41,14 +47,25 @@ def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def new_deals(lines: DataFrame) -> DataFrame:
-    """Normalised deals with a positive amount, each deal once across the whole stream."""
-    deals = normalise_deals(lines)
-    deals = deals.filter(F.col("funding_amount") > 0)
-    return deals.dropDuplicates(list(CLEAN_COLUMNS))
+def deal_digest() -> Column:
+    """Stands for a deal in the state: equal for deals that are equal in all nine columns, nulls too."""
+    return F.unhex(F.md5(F.to_json(F.struct(*CLEAN_COLUMNS))))
 
 
-def _run(query: StreamingQuery) -> None:
+def new_deals(lines: DataFrame) -> DataFrame:
+    """Normalised deals with a positive amount, each deal once across the whole stream."""
+    deals = normalise_deals(lines).filter(F.col("funding_amount") > 0)
+    return deals.withColumn("_deal", deal_digest()).dropDuplicates(["_deal"]).drop("_deal")
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, table_dir: str | None = None) -> None:
+    """Process what has landed.  A query keeps the state store that was set when it started."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start(table_dir)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -62,14 +79,12 @@ def ingest_deals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoi
     The file sink commits each micro-batch with its checkpoint, so a restarted run
     writes each deal exactly once; written deals are never changed.
     """
-    query = (
+    writer = (
         new_deals(landed_lines(spark, landing_dir)).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_dir)
     )
-    _run(query)
+    _run(spark, writer, table_dir)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -84,7 +99,7 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_sector_totals(spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint_dir: str) -> None:
     """Keep per-sector deal counts and exact funding sums up to date as files arrive.
 
-    The aggregation state lives in the checkpoint; after each file the full (small)
+    The aggregation state lives in the checkpoint; after each micro-batch the full (small)
     per-sector table replaces ``totals_dir``, so a replayed micro-batch rewrites the
     same snapshot.
     """
@@ -95,11 +110,7 @@ def run_sector_totals(spark: SparkSession, landing_dir: str, totals_dir: str, ch
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(totals_dir)
 
-    query = (
-        totals.writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    _run(query)
+    _run(spark, totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir))
 
 
 def read_sector_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
@@ -146,11 +157,7 @@ def run_file_quality(spark: SparkSession, landing_dir: str, scores_dir: str, che
     def score(batch: DataFrame, epoch_id: int) -> None:
         file_quality(batch).write.mode("overwrite").parquet(f"{scores_dir}/epoch={epoch_id}")
 
-    query = (
-        landed_lines(spark, landing_dir).writeStream.foreachBatch(score)
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    _run(query)
+    _run(spark, landed_lines(spark, landing_dir).writeStream.foreachBatch(score).option("checkpointLocation", checkpoint_dir))
 
 
 SCORE_SCHEMA = (
@@ -174,6 +181,19 @@ def read_file_quality(spark: SparkSession, scores_dir: str, batches: DataFrame)
 WATERMARK_DAYS = 90
 
 
+def first_appearances(lines: DataFrame) -> DataFrame:
+    """Dated deals with the first file that brought each: its ``landed`` time and ``batch_id``.
+
+    A deal comes out again when a later micro-batch repeats it; then ``since`` is before ``now``.
+    """
+    lines = lines.select("*", F.col("_metadata.file_modification_time").alias("landed"), F.current_timestamp().alias("taken"))
+    deals = normalise_deals(lines, keep=("landed", "batch_id", "taken")).filter("funding_amount > 0 AND date IS NOT NULL")
+    return deals.groupBy(deal_digest().alias("deal")).agg(
+        F.min(F.struct("landed", "batch_id")).alias("file"), F.min("taken").alias("since"), F.max("taken").alias("now"),
+        F.min("date").alias("date"), F.min("funding_amount").alias("funding_amount"),
+    )
+
+
 def run_monthly_deals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       delay_days: int = WATERMARK_DAYS) -> None:
     """Monthly deal counts and exact totals by deal date, with late deals counted apart.
@@ -186,23 +206,26 @@ def run_monthly_deals(spark: SparkSession, landing_dir: str, out_dir: str, check
     """
 
     def count_batch(batch: DataFrame, epoch_id: int) -> None:
-        dated = checkpointed(batch.filter(F.col("date").isNotNull()).select("date", "funding_amount"))
+        per_day = checkpointed(batch.filter("since = now").groupBy("file", "date").agg(
+            F.count(F.lit(1)).alias("deals"), F.sum(money("funding_amount")).alias("funding_sum")
+        ))
         latest = read_or_empty(spark, f"{out_dir}/seen/epoch={epoch_id - 1}", "latest date").agg(F.max("latest")).first()[0]
-        late = F.lit(False) if latest is None else F.col("date") < F.date_sub(F.lit(latest), delay_days)
-        months = dated.groupBy(F.trunc("date", "month").alias("month")).agg(
-            F.count_if(~late).cast("bigint").alias("deals"),
-            F.sum(F.when(~late, money("funding_amount"))).cast("decimal(38,6)").alias("funding_sum"),
-            F.count_if(late).cast("bigint").alias("late_deals"),
+        latest = F.lit(latest).cast("date")
+        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+        files = per_day.groupBy("file").agg(F.max("date").alias("newest"))
+        files = files.select("file", F.date_sub(F.greatest(latest, F.max("newest").over(earlier)), delay_days).alias("watermark"))
+        late = F.coalesce(F.col("date") < F.col("watermark"), F.lit(False))
+        months = per_day.join(files, "file").groupBy(F.trunc("date", "month").alias("month")).agg(
+            F.sum(F.when(late, 0).otherwise(F.col("deals"))).cast("bigint").alias("deals"),
+            F.sum(F.when(~late, F.col("funding_sum"))).cast("decimal(38,6)").alias("funding_sum"),
+            F.sum(F.when(late, F.col("deals")).otherwise(0)).cast("bigint").alias("late_deals"),
         )
         months.write.mode("overwrite").parquet(f"{out_dir}/months/epoch={epoch_id}")
-        so_far = F.greatest(F.max("date"), F.lit(latest).cast("date"))
-        dated.agg(so_far.alias("latest")).write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch_id}")
+        so_far = F.greatest(F.max("date"), latest)
+        per_day.agg(so_far.alias("latest")).write.mode("overwrite").parquet(f"{out_dir}/seen/epoch={epoch_id}")
 
-    query = (
-        new_deals(landed_lines(spark, landing_dir)).writeStream.foreachBatch(count_batch)
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
-    _run(query)
+    deals = first_appearances(landed_lines(spark, landing_dir))
+    _run(spark, deals.writeStream.outputMode("update").foreachBatch(count_batch).option("checkpointLocation", checkpoint_dir))
 
 
 def read_monthly_deals(spark: SparkSession, out_dir: str) -> DataFrame:
