@@ -28,17 +28,15 @@ def deal_versions(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return deals.groupBy(*CLEAN_COLUMNS).agg(F.min(line_order().cast(PLACE)).alias("placed"))
 
 
-def standing_versions(versions: DataFrame) -> DataFrame:
-    """The last placed version of every deal, with the number of its ``versions``.
+def with_newest(versions: DataFrame) -> DataFrame:
+    """Each version with the number of ``versions`` of its deal, and where the ``newest`` of them was placed.
 
     Versions are one deal when company, round, date and investor agree, nulls too.  Without a
     company or date a version can't be matched and is a deal of its own.
     """
-    unmatched = F.when(F.col("company_name").isNull() | F.col("date").isNull(), F.struct(*CLEAN_COLUMNS))
-    newest = versions.groupBy(*DEAL_KEY, unmatched.alias("_unmatched")).agg(
-        F.max(F.struct("placed", F.struct(*CLEAN_COLUMNS).alias("deal"))).alias("_newest"), F.count(F.lit(1)).alias("versions")
-    )
-    return newest.select("_newest.deal.*", "versions", "_newest.placed")
+    unmatched = F.when(F.col("company_name").isNull() | F.col("date").isNull(), F.col("placed"))
+    deal = Window.partitionBy(*DEAL_KEY, unmatched)
+    return versions.withColumns({"versions": F.count(F.lit(1)).over(deal), "newest": F.max("placed").over(deal)})
 
 
 def store_corrected(rows: DataFrame, batches: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -48,18 +46,22 @@ def store_corrected(rows: DataFrame, batches: DataFrame, warehouse: Warehouse) -
     worked out anew, from their stored versions and the new ones; so files may come one by one, in any
     order and repeatedly.  The history is written first: after a failed load, loading again mends it.
     """
-    spark, new = rows.sparkSession, checkpointed(deal_versions(rows, batches))
+    spark, versions = rows.sparkSession, deal_versions(rows, batches)
     standing = stored_table(spark, warehouse.deals, STANDING_SCHEMA)
     replaced = stored_table(spark, warehouse.replaced_deals, REPLACED_SCHEMA)
-    reported = new.select(*[F.col(c).alias(f"_{c}") for c in DEAL_KEY]).distinct()
-    split = lambda stored, how: stored.join(reported, null_safe_on(stored, reported, [(c, f"_{c}") for c in DEAL_KEY]), how)
-
-    known = split(standing, "left_semi").drop("versions").unionByName(split(replaced, "left_semi"))
-    versions = checkpointed(known.unionByName(new).groupBy(*CLEAN_COLUMNS).agg(F.min("placed").alias("placed")))
-    changed = checkpointed(standing_versions(versions))
-    older = versions.exceptAll(changed.drop("versions"))
-    overwrite_table(split(replaced, "left_anti").unionByName(older), warehouse.replaced_deals)
-    return overwrite_table(split(standing, "left_anti").unionByName(changed), warehouse.deals).drop("placed")
+    others = [replaced.limit(0), standing.limit(0)]
+    # The first load has nothing to compare with.
+    if not (standing.isEmpty() and replaced.isEmpty()):
+        new = checkpointed(versions)
+        reported = new.select(*[F.col(c).alias(f"_{c}") for c in DEAL_KEY]).distinct()
+        split = lambda stored, how: stored.join(reported, null_safe_on(stored, reported, [(c, f"_{c}") for c in DEAL_KEY]), how)
+        known = split(standing, "left_semi").drop("versions").unionByName(split(replaced, "left_semi"))
+        versions = known.unionByName(new).groupBy(*CLEAN_COLUMNS).agg(F.min("placed").alias("placed"))
+        others = [split(replaced, "left_anti"), split(standing, "left_anti")]
+    changed = checkpointed(with_newest(versions))
+    older = changed.filter("placed < newest").drop("versions", "newest")
+    overwrite_table(others[0].unionByName(older), warehouse.replaced_deals)
+    return overwrite_table(others[1].unionByName(changed.filter("placed = newest").drop("newest")), warehouse.deals).drop("placed")
 
 
 # -- withdrawn files --------------------------------------------------------------------------

@@ -42,9 +42,13 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder, which is set up first where it isn't."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` stored under the scratch root and read back, so that it isn't worked out again.
+
+    It is stored as Parquet, which takes a fraction of the disk that Spark's own checkpoints do.
+    """
+    path = work_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
