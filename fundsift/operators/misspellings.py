@@ -55,7 +55,8 @@ def likely_names(names: DataFrame, registered: DataFrame) -> DataFrame:
         "*", F.explode(shortened(F.col(f"{name}_plain"))).alias("key")
     )
     unknown = names.select("company_name").join(registered, "company_name", "left_anti")
-    met = keyed(unknown, "typed").join(keyed(registered, "known"), "key").drop("key").distinct()
+    # Every name has many shortened forms, which Spark's size estimate leaves out; unhinted, it may send them all to every task.
+    met = keyed(unknown, "typed").join(keyed(registered, "known").hint("merge"), "key").drop("key").distinct()
     close = met.filter(one_error_apart(F.col("typed_plain"), F.col("known_plain")))
     return close.groupBy("typed").agg(F.sort_array(F.collect_set("known")).alias("meant"))
 
