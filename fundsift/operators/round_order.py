@@ -6,6 +6,8 @@ by company, date and round, so that even the largest company fits into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,14 +39,12 @@ def heaviest_order(stages: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.array(found, np.int64)
 
 
-def find_misplaced(cells: pa.Table) -> pa.Table:
-    """Which dates and rounds of a company drop out of all, or some, of its longest orderly histories.
+def find_misplaced(stages: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which entries of a company, by date and stage, drop out of all, or some, of its longest orderly histories.
 
     Every longest history covers the whole way from nothing to its weight, each entry a stretch of it.  So an
-    entry is in all of them exactly if no other entry's stretch overlaps its own.
+    entry is in all of them exactly if no other entry's stretch overlaps its own.  Also gives the weight left out.
     """
-    cells = cells.combine_chunks().sort_by([("date", "ascending"), ("stage_order", "ascending")])
-    stages, weights = cells["stage_order"].to_numpy(), cells["deals"].to_numpy()
     until = heaviest_order(stages, weights)
     onwards = heaviest_order(-stages[::-1], weights[::-1])[::-1]
     longest = int(until.max())
@@ -53,9 +53,22 @@ def find_misplaced(cells: pa.Table) -> pa.Table:
     alone = np.searchsorted(np.sort(start), end) - np.searchsorted(np.sort(end), start, "right") == 1
     status = np.full(len(weights), "misplaced", object)
     status[possible] = np.where(alone, None, "doubtful")
-    misplaced = pa.array(np.full(len(weights), weights.sum() - longest))
-    cells = cells.select(["company_name", "date", "stage_order"]).append_column("status", pa.array(status, pa.string()))
-    return cells.append_column("misplaced_deals", misplaced).filter(pa.array([s is not None for s in status], pa.bool_()))
+    return status, int(weights.sum()) - longest
+
+
+def find_in_companies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``find_misplaced`` for many companies at a time, each with its ``cells`` in order."""
+    for batch in batches:
+        lengths = batch["cells"].value_lengths().to_numpy()
+        cells = batch["cells"].flatten()
+        dates, stages, deals = cells.flatten()
+        ends = np.cumsum(lengths)
+        found = [find_misplaced(s, w) for s, w in zip(np.split(stages.to_numpy(), ends[:-1]), np.split(deals.to_numpy(), ends[:-1]))] if len(ends) else []
+        status = pa.array([s for some, _ in found for s in some], pa.string())
+        names = batch["company_name"].take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
+        misplaced = pa.array(np.repeat(np.array([n for _, n in found], np.int64), lengths))
+        out = pa.RecordBatch.from_arrays([names, dates, stages, status, misplaced], ["company_name", "date", "stage_order", "status", "misplaced_deals"])
+        yield out.filter(status.is_valid())
 
 
 def misplaced_deals(staged: DataFrame) -> DataFrame:
@@ -66,7 +79,10 @@ def misplaced_deals(staged: DataFrame) -> DataFrame:
     """
     key = ["company_name", "date", "stage_order"]
     cells = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("deals"))
-    found = cells.groupBy("company_name").applyInArrow(find_misplaced, FOUND_SCHEMA)
+    companies = cells.groupBy("company_name").agg(F.sort_array(F.collect_list(F.struct("date", "stage_order", "deals"))).alias("cells"))
+    # Where the stages never fall, nothing is misplaced.
+    disorderly = companies.filter(F.col("cells.stage_order") != F.sort_array("cells.stage_order"))
+    found = disorderly.mapInArrow(find_in_companies, FOUND_SCHEMA)
     return staged.join(found, key).select(*CLEAN_COLUMNS, "stage_order", "status", "misplaced_deals")
 
 
