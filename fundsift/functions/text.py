@@ -34,6 +34,9 @@ NULL_TOKENS = (
 # Characters that end a word for title casing: anything that is not a cased letter.
 _AFTER_UNCASED = r"(?<=[^\p{Lu}\p{Ll}\p{Lt}])"
 
+# ASCII text that is in title case already.
+_TITLE_CASED = r"^[^A-Za-z\x{80}-\x{10FFFF}]*+(?:[A-Z][a-z]*+(?:[^A-Za-z\x{80}-\x{10FFFF}]++|$))*+$"
+
 # A private-use character marking word starts inserted for title casing.
 _MARK = "\ue000"
 
@@ -47,7 +50,10 @@ def strip_whitespace(c: Column | str) -> Column:
 
     A value made only of white space becomes the empty string; null stays null.
     """
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    c = _col(c)
+    # Most values begin and end with a visible ASCII character, and looking is cheaper than trimming.
+    clean = F.substring(c, 1, 1).between("!", "~") & F.substring(c, -1, 1).between("!", "~")
+    return F.when(clean, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def is_null_token(c: Column | str) -> Column:
@@ -92,13 +98,15 @@ def title_case(c: Column | str) -> Column:
     a value holding other uncased characters gets a marker and a space after each of them
     first; ``initcap`` then starts a word there and the markers are removed.  Values made
     of cased letters and spaces (most names) go straight to ``initcap``.  A value that
-    already holds the marker falls back to splitting and capitalising each piece.
+    already holds the marker falls back to splitting and capitalising each piece.  Most
+    values are in title case as they come, and stay as they are.
     """
     c = _col(c)
     marked = F.regexp_replace(c, r"([^\p{Lu}\p{Ll}\p{Lt} ])", "$1" + _MARK + " ")
     via_markers = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
     return (
-        F.when(c.rlike(r"^[\p{Lu}\p{Ll}\p{Lt} ]*$"), F.initcap(c))
+        F.when(c.rlike(_TITLE_CASED), c)
+        .when(c.rlike(r"^[\p{Lu}\p{Ll}\p{Lt} ]*$"), F.initcap(c))
         .when(c.contains(_MARK), _title_case_by_pieces(c))
         .otherwise(via_markers)
     )
