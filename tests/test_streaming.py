@@ -44,3 +44,12 @@ def test_waiting_files_are_scored_together_but_each_by_itself(spark, tmp_path):
     streams.run_file_quality(spark, landing, out, checkpoint)
     scores = spark.read.parquet(out).select("batch_id", "lines", "duplicates").collect()
     assert micro_batches(checkpoint) == 1 and sorted(tuple(r) for r in scores) == [(1, 1, 0), (2, 2, 1), (3, 3, 2)]
+
+
+def test_waiting_files_bring_each_new_deal_once(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
+    land(landing, 2, 2, [("acme", "$100", "2021-06-15"), ("Bolt", "5", None)])
+    streams.ingest_deals(spark, landing, out, checkpoint)
+    found = streams.read_ingested(spark, out).select("company_name", "funding_amount").collect()
+    assert micro_batches(checkpoint) == 1 and sorted(tuple(r) for r in found) == [("Acme", 100.0), ("Bolt", 5.0)]
