@@ -53,3 +53,11 @@ def test_waiting_files_bring_each_new_deal_once(spark, tmp_path):
     streams.ingest_deals(spark, landing, out, checkpoint)
     found = streams.read_ingested(spark, out).select("company_name", "funding_amount").collect()
     assert micro_batches(checkpoint) == 1 and sorted(tuple(r) for r in found) == [("Acme", 100.0), ("Bolt", 5.0)]
+
+
+def test_waiting_files_are_added_to_the_totals_together(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
+    land(landing, 2, 2, [("acme", "$100", "2021-06-15"), ("Bolt", "5", None)])
+    streams.run_sector_totals(spark, landing, out, checkpoint)
+    assert micro_batches(checkpoint) == 1 and [tuple(r) for r in streams.read_sector_totals(spark, out).collect()] == [("Fintech", 2, 105.0, 52.5)]
