@@ -11,7 +11,7 @@ from comparing import data_root, same_rows
 from fundsift.operators.cleaning import clean_deals
 from fundsift.operators.insights import sector_funding
 from fundsift.plans import jobs, store, versions
-from fundsift.session import work_dir
+from fundsift.session import checkpointed, work_dir
 from fundsift.sources.tables import DEAL_ROW_COLUMNS, company_directory, deal_rows, investors, landing_batches
 
 CENT = Decimal("0.01")
@@ -134,6 +134,11 @@ def test_files_loaded_one_by_one_give_the_same_deals(spark):
         assert sorted(r.funding_amount for r in replaced.collect()) == [100, 200]
 
 
+def test_intermediate_results_are_stored_as_parquet(spark):
+    kept = checkpointed(spark.range(5))
+    assert kept.count() == 5 and all(file.endswith(".parquet") for file in kept.inputFiles()) and kept.inputFiles()
+
+
 def test_versions_add_up_to_the_clean_deals(spark, folder):
     total = jobs.corrected_deal_store(spark, folder).agg(F.sum("versions")).first()[0]
     assert total == clean_deals(deal_rows(spark, folder)).count()
