@@ -55,3 +55,9 @@ def test_parse_deal_date(spark):
 def test_folding_lowers_letter_by_letter(spark):
     given = spark.createDataFrame([("ΟΔΟΣ \u00a0 Fund",)], "v string")
     assert given.select(fold_case_and_spaces("v")).first()[0] == "οδοσ fund"
+
+
+def test_values_that_are_clean_already_and_almost_clean_ones(spark):
+    values = ["Acme", "Pre-Series A", "HealthAI", "3M Co", "O'neil", "Été Co", "A\u00a0b", "", "Co é", "iOS", "A1b"]
+    assert _one(spark, title_case, values) == [v.title() for v in values]
+    assert _one(spark, strip_whitespace, ["a", "~ ", " !", "a\u3000", "é "]) == ["a", "~", "!", "a", "é"]
