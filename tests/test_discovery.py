@@ -119,6 +119,13 @@ def test_no_misspelling_is_missed(spark):
         assert found[company].total_raised == pytest.approx(sum(own), abs=0.006)
 
 
+def test_shortened_names_are_not_broadcast(spark, capsys):
+    names = spark.createDataFrame([("Acme",), ("Acmee",)], "company_name string")
+    misspellings.likely_names(names, names.limit(1)).explain()
+    plan = capsys.readouterr().out
+    assert any("SortMergeJoin [key" in line for line in plan.splitlines())
+
+
 def made_up_rounds(spark, companies=60, most=9):
     rng = np.random.default_rng(31)
     rows = []
