@@ -154,6 +154,13 @@ def test_fewest_misplaced_deals_by_trying_all_sets(spark):
     assert round_order.misplaced_deals(staged.limit(0)).count() == 0
 
 
+def test_only_companies_with_falling_rounds_are_searched_many_at_a_time(spark, capsys):
+    _, staged = made_up_rounds(spark)
+    round_order.misplaced_deals(staged).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "FlatMapGroupsInArrow" not in plan
+
+
 def test_companies_that_go_on_to_a_later_round(spark):
     rows, staged = made_up_rounds(spark)
     waits = defaultdict(list)
