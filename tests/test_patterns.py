@@ -129,6 +129,15 @@ def test_all_smallest_dependencies_are_found(spark):
     assert len(want) >= 4 and same_rows([(tuple(r[0]), *r[1:]) for r in found.collect()], want)
 
 
+def test_dependencies_leave_out_columns_of_nearly_unique_values(spark, monkeypatch):
+    compared, agreements = [], dependencies.agreements
+    monkeypatch.setattr(dependencies, "agreements", lambda rows, pairs: compared.extend(pairs) or agreements(rows, pairs))
+    rows = [(None, i, i % 4, i % 4 // 2) for i in range(200)]
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, "empty int, id int, quarter int, half int")).collect()
+    assert [tuple(r) for r in found] == [(["quarter"], "half", 200, 0)]
+    assert compared and not any("id" in (*given, column) for given, column in compared)
+
+
 @pytest.mark.parametrize("rows", [None, 10, 900])
 def test_invented_deals_look_like_real_ones(spark, small_dir, rows):
     deals = jobs.clean_deals(spark, small_dir).limit(400).cache()
