@@ -31,8 +31,12 @@ LANDED_LINE_SCHEMA = (
 # Waiting files that one micro-batch takes together.
 WAITING_BYTES = 256 << 20
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is held in RocksDB.  Each micro-batch stores only what it changed there, and doesn't look a deal up again to count it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -59,13 +63,15 @@ def new_deals(lines: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, table_dir: str | None = None) -> None:
-    """Process what has landed.  A query keeps the state store that was set when it started."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    """Process what has landed.  A query keeps the state settings that were made when it started."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = writer.trigger(availableNow=True).start(table_dir)
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -23,6 +23,12 @@ def micro_batches(checkpoint):
     return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
 
 
+def stores_changes(checkpoint):
+    """Whether each part of the state is stored as its changes, not whole."""
+    stored = [name for _, _, names in os.walk(f"{checkpoint}/state") for name in names if name.endswith((".changelog", ".zip"))]
+    return bool(stored) and all(name.endswith(".changelog") for name in stored)
+
+
 def test_waiting_files_are_taken_together_each_with_its_own_watermark(spark, tmp_path):
     landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
     land(landing, 1, 2, [("Acme", "100", "2021-06-15"), ("Bolt", "200", "2020-01-05")])
@@ -61,3 +67,10 @@ def test_waiting_files_are_added_to_the_totals_together(spark, tmp_path):
     land(landing, 2, 2, [("acme", "$100", "2021-06-15"), ("Bolt", "5", None)])
     streams.run_sector_totals(spark, landing, out, checkpoint)
     assert micro_batches(checkpoint) == 1 and [tuple(r) for r in streams.read_sector_totals(spark, out).collect()] == [("Fintech", 2, 105.0, 52.5)]
+
+
+def test_ingesting_stores_what_changed_in_the_state(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
+    streams.ingest_deals(spark, landing, out, checkpoint)
+    assert stores_changes(checkpoint) and streams.read_ingested(spark, out).count() == 1
