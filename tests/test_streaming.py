@@ -81,3 +81,10 @@ def test_monthly_deals_store_what_changed_in_the_state(spark, tmp_path):
     land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
     streams.run_monthly_deals(spark, landing, out, checkpoint)
     assert stores_changes(checkpoint) and streams.read_monthly_deals(spark, out).count() == 1
+
+
+def test_sector_totals_store_what_changed_in_the_state(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
+    streams.run_sector_totals(spark, landing, out, checkpoint)
+    assert stores_changes(checkpoint) and streams.read_sector_totals(spark, out).count() == 1
