@@ -62,10 +62,16 @@ def new_deals(lines: DataFrame) -> DataFrame:
     return deals.withColumn("_deal", deal_digest()).dropDuplicates(["_deal"]).drop("_deal")
 
 
+def state_parts(spark: SparkSession) -> int:
+    """How many parts a new job's state gets: two for each core, as each costs time in every micro-batch."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+
+
 def _run(spark: SparkSession, writer: DataStreamWriter, table_dir: str | None = None) -> None:
     """Process what has landed.  A query keeps the state settings that were made when it started."""
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    for name, value in STATE_SETTINGS.items():
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_parts(spark))}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         query = writer.trigger(availableNow=True).start(table_dir)

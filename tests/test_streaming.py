@@ -88,3 +88,21 @@ def test_sector_totals_store_what_changed_in_the_state(spark, tmp_path):
     land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
     streams.run_sector_totals(spark, landing, out, checkpoint)
     assert stores_changes(checkpoint) and streams.read_sector_totals(spark, out).count() == 1
+
+
+def parts_of_state(spark, tmp_path, run):
+    """Into how many parts a job splits its state in a session with many shuffle partitions."""
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(landing, 1, 1, [("Acme", "100", "2021-06-15")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        run(spark, landing, out, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()])
+
+
+def test_monthly_deals_split_their_state_by_cores(spark, tmp_path):
+    assert parts_of_state(spark, tmp_path, streams.run_monthly_deals) == 2 * spark.sparkContext.defaultParallelism
