@@ -106,3 +106,7 @@ def parts_of_state(spark, tmp_path, run):
 
 def test_monthly_deals_split_their_state_by_cores(spark, tmp_path):
     assert parts_of_state(spark, tmp_path, streams.run_monthly_deals) == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_sector_totals_split_their_state_by_cores(spark, tmp_path):
+    assert parts_of_state(spark, tmp_path, streams.run_sector_totals) == 2 * spark.sparkContext.defaultParallelism
