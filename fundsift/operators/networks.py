@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundsift.functions.text import strip_whitespace
 from fundsift.operators.graph import connected_components
+from fundsift.session import checkpointed
 
 # A company name that mentions its former name, e.g. "Acme Robotics (Formerly Acme Labs)".
 _FORMERLY = r"(?s)^(.*?) \(Formerly ([^)]*)\)"
@@ -15,19 +16,16 @@ _FORMERLY = r"(?s)^(.*?) \(Formerly ([^)]*)\)"
 def investor_syndicates(deals: DataFrame) -> DataFrame:
     """Investors grouped by backing the same companies, directly or through chains.
 
-    The graph is bipartite (investor - company edges, one per distinct pair), so a
-    company with many investors adds edges, not pairs of investors.  Vertices are
-    (kind, name) with investors ordered first, so each group's smallest vertex is its
-    smallest investor name.
+    Each investor of a company is linked to the company's smallest investor name, so a
+    company with many investors adds links, not pairs of investors, and companies, which
+    are many more than investors, take no part in the search for groups.
     """
-    pairs = deals.filter(F.col("company_name").isNotNull() & F.col("investor").isNotNull()) \
-        .select("investor", "company_name").distinct()
-    edges = pairs.select(
-        F.struct(F.lit(0).alias("kind"), F.col("investor").alias("name")).alias("src"),
-        F.struct(F.lit(1).alias("kind"), F.col("company_name").alias("name")).alias("dst"),
-    )
-    comp = connected_components(edges).filter(F.col("vertex.kind") == 0)
-    members = comp.select(F.col("vertex.name").alias("investor"), F.col("component.name").alias("syndicate"))
+    backed = deals.filter(F.col("company_name").isNotNull() & F.col("investor").isNotNull())
+    pairs = checkpointed(backed.select("investor", "company_name").distinct())
+    least = pairs.groupBy("company_name").agg(F.min("investor").alias("least"))
+    links = pairs.join(least, "company_name").select("investor", "least").distinct()
+    comp = connected_components(links, "investor", "least")
+    members = comp.select(F.col("vertex").alias("investor"), F.col("component").alias("syndicate"))
     sizes = members.groupBy("syndicate").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return members.join(sizes, "syndicate").select("investor", "syndicate", "size")
 

@@ -8,7 +8,7 @@ import pytest
 
 from comparing import data_root, same_rows
 from fundsift.functions.text import NULL_TOKENS
-from fundsift.operators import profiling, synth
+from fundsift.operators import networks, profiling, synth
 from fundsift.operators.cleaning import normalise_deals
 from fundsift.operators.networks import company_rename_chains
 from fundsift.plans import jobs, store
@@ -182,3 +182,12 @@ def test_stored_insights_and_sample_file(spark, folder):
     assert set(DEAL_TEXT_COLUMNS) <= set(sample.columns)
     assert sorted(int(r.position) for r in sample.select("position").collect()) == list(range(1, sample.count() + 1))
     assert normalise_deals(sample).filter("funding_amount < 0").count() and normalise_deals(sample).filter("funding_amount = 0").count()
+
+
+def test_syndicates_are_sought_among_investors_alone(spark, monkeypatch):
+    deals = spark.createDataFrame([("Acme", "B"), ("Acme", "A"), ("Bolt", "B"), ("Bolt", "C"), ("Calm", "D"), (None, "E")], "company_name string, investor string")
+    searched, search = [], networks.connected_components
+    monkeypatch.setattr(networks, "connected_components", lambda links, *ends: searched.extend(links.collect()) or search(links, *ends))
+    found = sorted(tuple(r) for r in networks.investor_syndicates(deals).collect())
+    assert found == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3), ("D", "D", 1)]
+    assert sorted(tuple(r) for r in searched) == [("A", "A"), ("B", "A"), ("B", "B"), ("C", "B"), ("D", "D")]
