@@ -11,6 +11,10 @@ DEAL_TEXT_COLUMNS = ("company_name", "sector", "city", "funding_amount", "round"
 DEAL_ROW_COLUMNS = ("batch_id", "line_no") + DEAL_TEXT_COLUMNS
 
 
+# Landed lines take some ten times the room once read, so a task gets fewer bytes of files than Spark would give it.
+TASK_BYTES = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -20,8 +24,12 @@ def deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed deal lines: one row per line of a landed deal file, all values as text.
 
     Where few large row groups keep Spark from splitting the files, the session setting
-    ``spark.fundsift.inputPartitions`` deals the lines out to so many tasks.
+    ``spark.fundsift.inputPartitions`` deals the lines out to so many tasks.  A session that
+    doesn't say how many bytes a task reads gets ``TASK_BYTES``, for all it reads from then on.
     """
+    for name, value in TASK_BYTES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     rows = read_table(spark, data_dir, "deal_rows").select(*DEAL_ROW_COLUMNS)
     parts = spark.conf.get("spark.fundsift.inputPartitions", None)
     return rows.repartition(int(parts)) if parts else rows
