@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fundsift.operators.cleaning import CLEAN_COLUMNS
 from fundsift.operators.numbering import number_rows
 from fundsift.operators.sampling import fine_uniform
-from fundsift.session import checkpointed
 
 GENERATED = tuple(c for c in CLEAN_COLUMNS if c != "year")
 
+# What an invented deal takes from one deal, from the next, and from the two after that.
+DONATED = (("sector", "city", "round", "funding_amount"), ("company_name", "country"), ("investor",), ("date",))
+
 
 def lifelike_deals(deals: DataFrame, rows: int | None = None, seed: int = 42) -> DataFrame:
     """``rows`` invented deals, by default as many as there are ``deals``.
@@ -21,7 +23,7 @@ def lifelike_deals(deals: DataFrame, rows: int | None = None, seed: int = 42) ->
     that.  The digits themselves are drawn anew.  The same deals and seed give the same rows.
     """
     order = [fine_uniform(seed, *CLEAN_COLUMNS), *CLEAN_COLUMNS]
-    shuffled = checkpointed(number_rows(deals.select(*CLEAN_COLUMNS), order, "place"))
+    shuffled = number_rows(deals.select(*CLEAN_COLUMNS), order, "place")
     known = shuffled.count()
     rows = known if rows is None else rows
     if rows < 0 or rows and not known:
@@ -30,12 +32,17 @@ def lifelike_deals(deals: DataFrame, rows: int | None = None, seed: int = 42) ->
         return deals.select(*GENERATED).limit(0)
     # Whole rounds through all deals, and the first few of a last one.
     rounds = F.lit(rows // known) + F.when(F.col("place") <= rows % known, 1).otherwise(0)
-    made = shuffled.withColumn("round_no", F.explode(F.when(rounds > 0, F.sequence(F.lit(1), rounds.cast("int")))))
-    made = made.select("sector", "city", "round", "funding_amount", "place", "round_no", fine_uniform(seed, "place", "round_no").alias("draw"))
-    for step, taken in enumerate((("company_name", "country"), ("investor",), ("date",)), 1):
-        donors = shuffled.select(F.col("place").alias("donor"), *taken)
-        donor = F.pmod(F.col("place") - 1 + step * F.col("round_no"), F.lit(known)) + 1
-        made = made.withColumn("donor", donor).join(donors, "donor").drop("donor")
+    # Every deal hands its values to the invented ones that take them.  Neighbours are stored together, so most
+    # values meet before they are shuffled.
+    types, handed = dict(shuffled.dtypes), []
+    for step, taken in enumerate(DONATED):
+        taker = F.pmod(F.col("place") - 1 - step * F.col("round_no"), F.lit(known)) + 1
+        values = [(F.col(c) if c in taken else F.lit(None).cast(types[c])).alias(c) for c in GENERATED]
+        handed.append(F.struct(taker.alias("place"), *values))
+    given = shuffled.withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(-(-rows // known)))))
+    given = given.select("round_no", F.explode(F.array(*handed)).alias("_given")).select("round_no", "_given.*")
+    made = given.filter(F.col("round_no") <= rounds).groupBy("place", "round_no").agg(*[F.max(c).alias(c) for c in GENERATED])
+    made = made.withColumn("draw", fine_uniform(seed, "place", "round_no"))
     digits = F.length(F.floor("funding_amount").cast("decimal(38,0)").cast("string"))
     least = F.when(digits > 1, F.pow(F.lit(10.0), digits - 1)).otherwise(0.01)
     cents = F.floor(least * F.pow(F.pow(F.lit(10.0), digits) / least, F.col("draw")) * 100) / 100

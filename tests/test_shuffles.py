@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundsift.operators import numbering
+from fundsift.operators import lifelike, numbering
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -27,3 +27,12 @@ def plan_of(spark, capsys):
 def test_numbered_rows_are_not_shuffled_again(spark, plan_of):
     plan = plan_of(numbering.number_rows(spark.range(100), ["id"]))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_invented_deals_are_shuffled_once(spark, plan_of):
+    deals = spark.range(20).selectExpr(
+        "concat('Co ', id) company_name", "'Fintech' sector", "'Pune' city", "id + 1.0D funding_amount", "'Seed' round",
+        "'Vc' investor", "DATE'2021-01-01' date", "'India' country", "2021 year",
+    )
+    made = lifelike.lifelike_deals(deals, 30)
+    assert made.count() == 30 and plan_of(made).count("hashpartitioning(place") == 1
