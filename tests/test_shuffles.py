@@ -2,7 +2,8 @@
 
 import pytest
 
-from fundsift.operators import lifelike, numbering
+from fundsift.operators import lifelike, linkage, numbering
+from fundsift.operators.cleaning import CLEAN_SCHEMA
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -36,3 +37,8 @@ def test_invented_deals_are_shuffled_once(spark, plan_of):
     )
     made = lifelike.lifelike_deals(deals, 30)
     assert made.count() == 30 and plan_of(made).count("hashpartitioning(place") == 1
+
+
+def test_blocks_of_one_company_and_date_share_a_shuffle(spark, plan_of):
+    pairs = linkage.candidate_pairs(spark.createDataFrame([], f"id bigint, {CLEAN_SCHEMA}"))
+    assert plan_of(pairs).count("ReusedExchange") == 2
