@@ -103,8 +103,9 @@ def exact_median(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Dat
     Groups compare nulls as equal, like ``groupBy``.
     """
     # The selection scans the values once per round; keep just the group and value
-    # columns, materialised once, rather than recomputing the input each time.
-    vals = checkpointed(df.select(*groups, F.col(value).cast(MONEY).alias("_m")))
+    # columns, materialised once, rather than recomputing the input each time.  Values keep
+    # their own type, which has the same order as decimals and is compared much faster.
+    vals = checkpointed(df.select(*groups, F.when(F.col(value).cast(MONEY).isNotNull(), F.col(value)).alias("_m")))
     keys = [_state_key(g) for g in groups]
     counts = vals.groupBy(*groups).agg(F.count("_m").alias("deals"))
     counts = checkpointed(counts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], "deals"))
@@ -117,7 +118,7 @@ def exact_median(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Dat
     ).select(*keys, "_x._t", "_x._k")
     picked = select_ranks(vals, "_m", groups, targets)
     medians = picked.groupBy(*keys).agg(
-        F.round((F.sum("_value") / F.lit(2)).cast("decimal(30,7)"), 2).cast("double").alias("median_amount")
+        F.round((F.sum(F.col("_value").cast(MONEY)) / F.lit(2)).cast("decimal(30,7)"), 2).cast("double").alias("median_amount")
     )
     joined = _attach(counts, medians, keys, "left")
     return joined.select(*[F.col(k).alias(g) for k, g in zip(keys, groups)], "deals", "median_amount")

@@ -68,6 +68,14 @@ def test_exact_median_refines_large_groups(spark, monkeypatch):
     assert got.deals == 600
 
 
+def test_exact_median_compares_values_in_their_own_type(spark, monkeypatch):
+    stored, keep = [], quantiles.checkpointed
+    monkeypatch.setattr(quantiles, "checkpointed", lambda df: stored.append(df.schema) or keep(df))
+    df = spark.createDataFrame([(0.1,), (0.2,), (None,), (7.0,), (0.25,)], "v double")
+    assert quantiles.exact_median(df, "v").first().asDict() == {"deals": 4, "median_amount": 0.23}
+    assert stored[0]["_m"].dataType.typeName() == "double"
+
+
 def test_exact_median_empty(spark):
     df = spark.createDataFrame([], "v double")
     assert quantiles.exact_median(df, "v").first().asDict() == {"deals": 0, "median_amount": None}
