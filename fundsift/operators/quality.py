@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundsift.functions.money import money, money_avg, money_round
 from fundsift.operators.insights import frequency_table
 from fundsift.operators.quantiles import exact_median
+from fundsift.session import checkpointed
 
 AMOUNT = "funding_amount"
 
@@ -44,8 +45,13 @@ def amount_validity_counts(df: DataFrame, amount: str = AMOUNT) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row, ``duplicates``: rows beyond the first of each set of equal rows, nulls equal."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row, ``duplicates``: rows beyond the first of each set of equal rows, nulls equal.
+
+    Equal rows have equal hashes, so only rows that share theirs with others are compared in full.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    shared = checkpointed(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"))
+    grouped = hashed.join(shared, "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fundsift.operators import lifelike, linkage, numbering
+from fundsift.operators import lifelike, linkage, numbering, quality
 from fundsift.operators.cleaning import CLEAN_SCHEMA
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -42,3 +42,10 @@ def test_invented_deals_are_shuffled_once(spark, plan_of):
 def test_blocks_of_one_company_and_date_share_a_shuffle(spark, plan_of):
     pairs = linkage.candidate_pairs(spark.createDataFrame([], f"id bigint, {CLEAN_SCHEMA}"))
     assert plan_of(pairs).count("ReusedExchange") == 2
+
+
+def test_copies_are_sought_among_rows_of_equal_hash(spark):
+    row = "Acme", 1.0, None
+    found = quality.duplicate_rows(spark.createDataFrame([row, row, row, ("Acme", 2.0, None)], "name string, amount double, city string"))
+    assert found.first().duplicates == 2
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
