@@ -1,7 +1,7 @@
 """Loading landed files into the deals table incrementally, one load at a time.
 
 A load takes the files not loaded before, cleans their lines, and inserts only deals the
-table does not hold yet (an anti-join on all nine columns, nulls equal).  Its rows and its
+table does not hold yet (compared in all nine columns, nulls equal).  Its rows and its
 list of files go to a new folder.  One record in the manifest, written last, makes the whole
 load part of the table: a load that fails before that leaves the table as it was, and its
 files can be offered again.
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundsift.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_deals
-from fundsift.operators.joins import null_safe_on
 from fundsift.plans.store import read_or_empty
 
 # One record for each load: when it ran, how many deals it inserted and where they are.
@@ -37,6 +36,15 @@ def stored_deals(spark: SparkSession, root: str) -> DataFrame:
     return _of_all_loads(spark, root, "deals", CLEAN_SCHEMA)
 
 
+def not_stored(candidates: DataFrame, existing: DataFrame) -> DataFrame:
+    """Those of the distinct ``candidates`` that ``existing`` doesn't hold, nulls equal.
+
+    Grouping finds them by hash; a join would sort both tables by all nine columns first.
+    """
+    both = candidates.withColumn("stored", F.lit(False)).unionByName(existing.withColumn("stored", F.lit(True)))
+    return both.groupBy(*CLEAN_COLUMNS).agg(F.max("stored").alias("stored")).filter("NOT stored").select(*CLEAN_COLUMNS)
+
+
 def run_load(spark: SparkSession, root: str, rows: DataFrame, offered: DataFrame) -> int:
     """Load those files of ``offered`` (batch_id) that are new, with their lines in ``rows``; return deals inserted."""
     folder = f"{root}/load-{uuid.uuid4().hex[:12]}"
@@ -46,9 +54,7 @@ def run_load(spark: SparkSession, root: str, rows: DataFrame, offered: DataFrame
     if fresh.isEmpty():
         return 0
     candidates = clean_deals(rows.join(fresh, "batch_id", "left_semi"))
-    existing = stored_deals(spark, root)
-    same = null_safe_on(candidates, existing, [(c, c) for c in CLEAN_COLUMNS])
-    candidates.join(existing, same, "left_anti").write.parquet(f"{folder}/deals")
+    not_stored(candidates, stored_deals(spark, root)).write.parquet(f"{folder}/deals")
     inserted = spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/deals").count()
     last = manifest(spark, root).agg(F.max("id")).first()[0] or 0
     record = spark.createDataFrame([(last + 1, inserted, folder)], "id bigint, rows_loaded bigint, folder string")

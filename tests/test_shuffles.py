@@ -4,6 +4,7 @@ import pytest
 
 from fundsift.operators import lifelike, linkage, numbering, quality
 from fundsift.operators.cleaning import CLEAN_SCHEMA
+from fundsift.plans import merge
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -49,3 +50,12 @@ def test_copies_are_sought_among_rows_of_equal_hash(spark):
     found = quality.duplicate_rows(spark.createDataFrame([row, row, row, ("Acme", 2.0, None)], "name string, amount double, city string"))
     assert found.first().duplicates == 2
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_new_deals_are_found_without_a_join(spark, plan_of):
+    deal = lambda name, amount: (name, None, None, amount, "Seed", None, None, None, None)
+    offered = spark.createDataFrame([deal("Acme", 1.0), deal("Acme", 2.0), deal(None, 1.0)], CLEAN_SCHEMA)
+    stored = spark.createDataFrame([deal("Acme", 1.0), deal(None, 1.0), deal("Other", 1.0)], CLEAN_SCHEMA)
+    new = merge.not_stored(offered, stored)
+    assert [tuple(row) for row in new.collect()] == [deal("Acme", 2.0)]
+    assert "Join" not in plan_of(new)
