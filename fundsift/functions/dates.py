@@ -9,7 +9,7 @@ from fundsift.functions.text import normalise_text
 
 # A deal date is a four-digit year, a one- or two-digit month and a one- or two-digit
 # day separated by '-', and nothing else.
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_deal_date(c: Column | str) -> Column:
@@ -25,4 +25,4 @@ def parse_deal_date(c: Column | str) -> Column:
 def read_deal_date(text: Column | str) -> Column:
     """Like ``parse_deal_date`` for text that is already trimmed, tokens made null."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, "yyyy-M-d"))
+    return F.when(t.rlike(_DATE_SHAPE), t.try_cast("date"))

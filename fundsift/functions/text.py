@@ -34,8 +34,8 @@ NULL_TOKENS = (
 # Characters that end a word for title casing: anything that is not a cased letter.
 _AFTER_UNCASED = r"(?<=[^\p{Lu}\p{Ll}\p{Lt}])"
 
-# ASCII text that is in title case already.
-_TITLE_CASED = r"^[^A-Za-z\x{80}-\x{10FFFF}]*+(?:[A-Z][a-z]*+(?:[^A-Za-z\x{80}-\x{10FFFF}]++|$))*+$"
+# Text of ASCII letters, digits, spaces and common signs that is in title case already.
+_TITLE_CASED = r"^[ -@]*(?:[A-Z][a-z]*(?:[ -@]+|$))*+$"
 
 # A private-use character marking word starts inserted for title casing.
 _MARK = "\ue000"
@@ -52,7 +52,9 @@ def strip_whitespace(c: Column | str) -> Column:
     """
     c = _col(c)
     # Most values begin and end with a visible ASCII character, and looking is cheaper than trimming.
-    clean = F.substring(c, 1, 1).between("!", "~") & F.substring(c, -1, 1).between("!", "~")
+    # The last byte is found at once; for the last character, all of them would be counted.
+    last = F.substring(c.cast("binary"), -1, 1)
+    clean = c.between("!", "~") & last.between(F.lit(b"!"), F.lit(b"~"))
     return F.when(clean, c).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 

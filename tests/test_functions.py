@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from fundsift.functions.dates import parse_deal_date
+from fundsift.functions.dates import parse_deal_date, read_deal_date
 from fundsift.functions.money import parse_money
 from fundsift.functions.text import blank_to_null, fold_case_and_spaces, normalise_text, strip_whitespace, title_case
 
@@ -61,3 +61,9 @@ def test_values_that_are_clean_already_and_almost_clean_ones(spark):
     values = ["Acme", "Pre-Series A", "HealthAI", "3M Co", "O'neil", "Été Co", "A\u00a0b", "", "Co é", "iOS", "A1b"]
     assert _one(spark, title_case, values) == [v.title() for v in values]
     assert _one(spark, strip_whitespace, ["a", "~ ", " !", "a\u3000", "é "]) == ["a", "~", "!", "a", "é"]
+
+
+def test_dates_are_read_without_a_formatter(spark):
+    read = spark.createDataFrame([("0000-01-01",), ("2021-8-5",), ("2021-02-30",), ("2021-08-05\n",)], "t string").select(read_deal_date("t").cast("string"))
+    assert [row[0] for row in read.collect()] == ["0000-01-01", "2021-08-05", None, None]
+    assert "gettimestamp" not in read._jdf.queryExecution().analyzed().toString().lower()
