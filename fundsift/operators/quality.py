@@ -1,7 +1,7 @@
 """The data-quality audit of a deals table.
 
 All scalar metrics come from one aggregate over the table, so the audit reads it once;
-the duplicate count, the exact median and the frequency maps each add one more pass.
+the duplicate count, the exact median and the frequency maps add passes of their own.
 The score subtracts a count of issues, not a rate: one bad date costs three points
 (``date_nulls``, the missing ``date`` and the missing ``year``).
 """
